@@ -16,6 +16,7 @@ from ridestar.functions.rides import (
     utc_hour,
 )
 from ridestar.operators.history import scd2_history
+from ridestar.operators.layout import publish, read_current
 from ridestar.operators.latest import arrival_order, latest_per_key, row_fingerprint
 from ridestar.plans.silver import silver_rides_enrich
 from ridestar.schema import (
@@ -27,6 +28,7 @@ from ridestar.schema import (
     SILVER_COLUMNS,
     VEHICLE_DIM,
 )
+from ridestar.session import fresh_dir
 from ridestar.sources.lookups import lookup_labels, read_lookup
 
 # Calendar bounds of the date dimension.
@@ -84,6 +86,30 @@ def fact_rides_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_from_silver(silver_rides_enrich(spark, source_dir))
 
 
+# Stored layout of the fact: rows ordered by these columns.
+FACT_CLUSTERING = ["booking_date", "pickup_city_id"]
+
+
+def recluster(spark: SparkSession, table_root: str, files: int | None = None) -> DataFrame:
+    """Rewrite the stored fact ordered by booking date then pickup city.
+
+    The rewrite is a new version of the table; it becomes current atomically
+    when complete. Rows and values are unchanged.
+    """
+    current = read_current(spark, table_root)
+    if current is None:
+        raise FileNotFoundError(f"no committed fact under {table_root}")
+    version = publish(current, table_root, cluster_by=FACT_CLUSTERING, files=files)
+    return spark.read.parquet(f"{table_root}/v={version}")
+
+
+def fact_recluster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the fact, then rewrite it in the clustered layout; return the result."""
+    root = fresh_dir(spark, "fact_rides")
+    publish(fact_rides_upsert(spark, source_dir), root)
+    return recluster(spark, root)
+
+
 def fact_with_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact plus the winning observation's pickup and dropoff zone codes."""
     return fact_from_silver(silver_rides_enrich(spark, source_dir), extra=True)

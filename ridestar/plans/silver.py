@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestar.operators.joins import attach_label, checked_broadcast
+from ridestar.operators.joins import attach_label
 from ridestar.plans.bronze import (
     history_as_observations,
     live_as_observations,
@@ -23,9 +23,14 @@ def rides_staging_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def label_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """One ``(id, label)`` table per lookup, marked for broadcast after a size check."""
-    labels = {t: lookup_labels(read_lookup(spark, source_dir, t), t) for t in LOOKUPS}
-    return checked_broadcast(labels)
+    """One ``(id, label)`` table per lookup.
+
+    No broadcast hint is forced: the planner sizes each lookup from its file
+    statistics and broadcasts it while it stays under
+    ``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks the real size at
+    run time); a lookup that outgrew it would be joined by shuffle instead.
+    """
+    return {t: lookup_labels(read_lookup(spark, source_dir, t), t) for t in LOOKUPS}
 
 
 def enrich(staged: DataFrame, labels: dict[str, DataFrame]) -> DataFrame:

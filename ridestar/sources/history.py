@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.schema import RIDE_FIELDS, RIDE_SCHEMA
+from ridestar.session import spread
 
 
 def conform_rides(df: DataFrame) -> DataFrame:
@@ -29,5 +30,5 @@ def read_ride_history(spark: SparkSession, path: str) -> DataFrame:
     declared schema; Parquet exports are projected and cast to it.
     """
     if path.endswith(".json"):
-        return spark.read.schema(RIDE_SCHEMA).option("multiLine", True).json(path)
-    return conform_rides(spark.read.parquet(path))
+        return spread(spark.read.schema(RIDE_SCHEMA).option("multiLine", True).json(path))
+    return spread(conform_rides(spark.read.parquet(path)))

@@ -31,11 +31,13 @@ def lookup_labels(lookup: DataFrame, table: str) -> DataFrame:
     """One row per non-NULL id: ``(id int, label)``.
 
     An id delivered with several labels keeps the smallest one, so every run
-    picks the same label. Lookups are tiny and do not grow with the rides.
+    picks the same label. Lookups are tiny and do not grow with the rides, so
+    they are aggregated in a single partition, without a shuffle.
     """
     _, id_col, label_col = LOOKUPS[table]
     return (
-        lookup.where(F.col(id_col).isNotNull())
+        lookup.coalesce(1)
+        .where(F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).cast("int").alias("id"))
         .agg(F.min(label_col).alias("label"))
     )

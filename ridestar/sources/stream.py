@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.schema import RIDE_COLUMNS, RIDE_SCHEMA, TOPIC_SCHEMA
-from ridestar.session import table_path
+from ridestar.session import spread, table_path
 
 # Rate limit of one micro-batch, in messages.
 MAX_MESSAGES_PER_BATCH = 10_000
@@ -70,12 +70,16 @@ def read_event_stream(spark: SparkSession, source: str | dict[str, str],
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if source.endswith(".parquet"):
+        # A single captured file: watch its folder for files of that name.
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     """Read captured messages as a batch DataFrame of envelopes."""
-    return spark.read.parquet(path).select(*[f.name for f in TOPIC_SCHEMA.fields])
+    return spread(spark.read.parquet(path).select(*[f.name for f in TOPIC_SCHEMA.fields]))
 
 
 def payload_text(value: Column) -> Column:
@@ -84,30 +88,37 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def decode_events(messages: DataFrame) -> DataFrame:
+def decode_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Decode message envelopes into ride rows.
 
     ``event_key`` is the key as text; the value is parsed as one JSON object
     under the fixed ride schema. Unknown fields are ignored; a mistyped field
     becomes NULL on its own; a NULL, non-text, non-JSON or non-object payload
     leaves all 43 fields NULL. Message metadata is kept; the broker time is
-    renamed ``kafka_timestamp``.
+    renamed ``kafka_timestamp``. With ``keep_payload`` the raw ``key`` and
+    ``value`` follow, for audits of repeated deliveries.
     """
     ride = F.from_json(payload_text(F.col("value")), RIDE_SCHEMA)
-    return messages.select(
+    envelope = F.struct(
         F.col("key").cast("string").alias("event_key"),
         ride.alias("_ride"),
         "topic",
         "partition",
         "offset",
         F.col("timestamp").alias("kafka_timestamp"),
-    ).select(
+        *(["key", "value"] if keep_payload else []),
+    )
+    # inline() of a one-element array is a generator: filters on the decoded
+    # fields stay above it, so each payload is parsed once, not once per
+    # filtered field.
+    return messages.select(F.inline(F.array(envelope))).select(
         "event_key",
         *[F.col("_ride")[n].alias(n) for n in RIDE_COLUMNS],
         "topic",
         "partition",
         "offset",
         "kafka_timestamp",
+        *(["key", "value"] if keep_payload else []),
     )
 
 
