@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridestar.functions.rides import count_true, ride_event_ts
 from ridestar.operators.change_feed import change_feed
 from ridestar.plans.bronze import (
-    BRONZE_RULES,
+    bronze_rules,
     decoded_messages,
     history_rows,
     lookup_rows,
@@ -75,6 +75,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged = with_orphan_flags(silver, lookup_ids(spark, source_dir))
     any_orphan = reduce(lambda a, b: a | b, [F.col(f"_orphan_{k}") for k, _, _ in SILVER_LABELS])
     fact = fact_from_silver(silver)
+    rules = bronze_rules()
     unique = fact.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("ride_id").alias("d")).select(
         F.lit("fact_unique_ride").alias("rule"), F.lit("gold").alias("layer"),
         F.lit("validation").alias("action"),
@@ -83,9 +84,9 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lit(0).cast("bigint").alias("unknown"),
     )
     parts = [
-        rule_counts(bronze_rows, "ride_id_not_null", "bronze", "drop", BRONZE_RULES["ride_id_not_null"]),
+        rule_counts(bronze_rows, "ride_id_not_null", "bronze", "drop", rules["ride_id_not_null"]),
         rule_counts(bronze_rows, "total_fare_non_negative", "bronze", "drop",
-                    BRONZE_RULES["total_fare_non_negative"]),
+                    rules["total_fare_non_negative"]),
         rule_counts(silver, "pickup_after_booking", "silver", "warn",
                     F.col("pickup_timestamp") >= F.col("booking_timestamp")),
         rule_counts(flagged, "lookup_integrity", "silver", "warn", ~any_orphan),

@@ -13,17 +13,21 @@ from ridestar.sources.history import read_ride_history
 from ridestar.sources.lookups import read_lookup
 from ridestar.sources.stream import decode_events, payload_problems, read_event_log, topic_path
 
-# Bronze drop rules: name -> condition a row must not fail. A NULL result
-# (unknown) is not a failure, so a NULL fare is kept.
-BRONZE_RULES: dict[str, Column] = {
-    "ride_id_not_null": F.col("ride_id").isNotNull(),
-    "total_fare_non_negative": F.col("total_fare") >= 0,
-}
+
+def bronze_rules() -> dict[str, Column]:
+    """Bronze drop rules: name -> condition a row must not fail.
+
+    A NULL result (unknown) is not a failure, so a NULL fare is kept.
+    """
+    return {
+        "ride_id_not_null": F.col("ride_id").isNotNull(),
+        "total_fare_non_negative": F.col("total_fare") >= 0,
+    }
 
 
 def passes_bronze(rules: dict[str, Column] | None = None) -> Column:
     """True for rows no bronze rule fails."""
-    conds = [F.coalesce(c, F.lit(True)) for c in (rules or BRONZE_RULES).values()]
+    conds = [F.coalesce(c, F.lit(True)) for c in (rules or bronze_rules()).values()]
     return reduce(lambda a, b: a & b, conds)
 
 
