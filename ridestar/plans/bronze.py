@@ -46,6 +46,24 @@ def lookup_rows(lookups: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Reference SQL of the lookup bronze rows, over the lookups as tables.
+LOOKUP_BRONZE_LOAD_SQL = """
+SELECT 'cities' AS lookup, CAST(city_id AS BIGINT) AS lookup_id, city AS label FROM map_cities
+UNION ALL SELECT 'ride_statuses', CAST(ride_status_id AS BIGINT), ride_status FROM map_ride_statuses
+UNION ALL SELECT 'cancellation_reasons', CAST(cancellation_reason_id AS BIGINT), cancellation_reason
+  FROM map_cancellation_reasons
+UNION ALL SELECT 'payment_methods', CAST(payment_method_id AS BIGINT), payment_method FROM map_payment_methods
+UNION ALL SELECT 'vehicle_makes', CAST(vehicle_make_id AS BIGINT), vehicle_make FROM map_vehicle_makes
+UNION ALL SELECT 'vehicle_types', CAST(vehicle_type_id AS BIGINT), vehicle_type FROM map_vehicle_types
+"""
+
+# Reference SQL of the bronze history table.
+RIDE_HISTORY_LOAD_SQL = """
+SELECT * FROM bulk_rides
+WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
+"""
+
+
 def lookup_bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The six lookup files as bronze rows: every row, labels untouched."""
     return lookup_rows({t: read_lookup(spark, source_dir, t) for t in LOOKUPS})

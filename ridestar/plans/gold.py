@@ -162,6 +162,26 @@ def dim_vehicle_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- lookup dimensions
 
+# Reference SQL of the lookup dimensions (the smallest label of a repeated id).
+DIM_CITY_SQL = """
+SELECT CAST(city_id AS INTEGER) AS city_id, min(city) AS city_name
+FROM map_cities WHERE city_id IS NOT NULL GROUP BY 1
+"""
+DIM_PAYMENT_METHOD_SQL = """
+SELECT CAST(payment_method_id AS INTEGER) AS payment_method_id, min(payment_method) AS payment_method_name
+FROM map_payment_methods WHERE payment_method_id IS NOT NULL GROUP BY 1
+"""
+DIM_RIDE_STATUS_SQL = """
+SELECT CAST(ride_status_id AS INTEGER) AS ride_status_id, min(ride_status) AS ride_status_name
+FROM map_ride_statuses WHERE ride_status_id IS NOT NULL GROUP BY 1
+"""
+DIM_CANCELLATION_REASON_SQL = """
+SELECT CAST(cancellation_reason_id AS INTEGER) AS cancellation_reason_id,
+       min(cancellation_reason) AS cancellation_reason_name
+FROM map_cancellation_reasons WHERE cancellation_reason_id IS NOT NULL GROUP BY 1
+"""
+
+
 def lookup_dimension(lookup: DataFrame, table: str, id_name: str, label_name: str) -> DataFrame:
     """One row per non-NULL id, cast to int, with its label unchanged."""
     return lookup_labels(lookup, table).select(
