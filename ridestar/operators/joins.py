@@ -1,42 +1,17 @@
-"""Joins against small reference tables, broadcast only behind a size check."""
+"""Joins against small reference tables."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest table (in rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several DataFrames in a single Spark job."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-             for name, df in frames.items()]
-    if not parts:
-        return {}
-    rows = reduce(DataFrame.unionByName, parts).collect()
-    return {r["name"]: int(r["n"]) for r in rows}
-
-
-def checked_broadcast(frames: dict[str, DataFrame],
-                      max_rows: int = BROADCAST_ROW_LIMIT) -> dict[str, DataFrame]:
-    """Mark each DataFrame for broadcast if its measured size is within the limit.
-
-    Larger ones are returned unmarked, so the planner shuffles them (or AQE
-    converts the join at run time when the real size turns out small).
-    """
-    counts = row_counts(frames)
-    return {name: (F.broadcast(df) if counts[name] <= max_rows else df)
-            for name, df in frames.items()}
-
 
 def attach_label(rides: DataFrame, labels: DataFrame, key: str, label: str) -> DataFrame:
     """Left-join a one-row-per-id label table ``(id, label)`` on ``rides[key]``.
 
-    Unmatched and NULL keys keep their ride with a NULL label.
+    Unmatched and NULL keys keep their ride with a NULL label. The planner
+    broadcasts the label table while its size stays under
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
     """
     lk = labels.select(F.col("id").alias(f"_{label}_id"), F.col("label").alias(label))
     return rides.join(lk, rides[key] == lk[f"_{label}_id"], "left").drop(f"_{label}_id")
