@@ -78,6 +78,16 @@ def money_sum(c: str | Column) -> Column:
     return F.sum(col_(c).cast("decimal(24,6)")).cast("double")
 
 
+def exact_avg(c: str | Column, window=None) -> Column:
+    """Mean of decimal amounts (fares, minutes, multipliers), computed exactly.
+
+    A double mean can land just below a half-way point (10.204999... for
+    10.205), which flips a half-up rounding; a decimal mean does not.
+    """
+    mean = F.avg(col_(c).cast("decimal(24,6)"))
+    return (mean.over(window) if window is not None else mean).cast("double")
+
+
 def completed(c: str | Column) -> Column:
     """The value for completed rides, NULL otherwise."""
     return F.when(F.col("is_completed"), col_(c))

@@ -238,3 +238,103 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
         F.to_date(F.date_trunc("week", d)).alias("week_start_date"),
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+
+def _json_field_sql(name: str, kind: str) -> str:
+    """DuckDB expression decoding one ride field from JSON column ``j``:
+    NULL when the value is missing, JSON null or of the wrong kind."""
+    path = f"'$.{name}'"
+    typ = f"json_type(j, {path})"
+    if kind == "string":
+        return (f"CASE WHEN {typ} = 'VARCHAR' THEN json_extract_string(j, {path}) "
+                f"WHEN {typ} NOT IN ('NULL') THEN CAST(json_extract(j, {path}) AS VARCHAR) END")
+    if kind == "int":
+        return (f"CASE WHEN {typ} IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(CAST(json_extract(j, {path}) AS VARCHAR) AS INTEGER) END")
+    if kind == "double":
+        return (f"CASE WHEN {typ} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                f"THEN TRY_CAST(CAST(json_extract(j, {path}) AS VARCHAR) AS DOUBLE) END")
+    return f"CASE WHEN {typ} = 'VARCHAR' THEN TRY_CAST(json_extract_string(j, {path}) AS TIMESTAMPTZ) END"
+
+
+def _kind(t) -> str:
+    from pyspark.sql import types as T
+    return {T.StringType: "string", T.IntegerType: "int", T.DoubleType: "double"}.get(type(t), "timestamp")
+
+
+def _half_up(expr: str, places: int) -> str:
+    """Half-up rounding on the shortest decimal form of a double."""
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), {places}) AS DOUBLE)"
+
+
+def _fact_sql() -> str:
+    from ridestar.schema import RIDE_FIELDS, SILVER_LABELS
+    fields = ",\n    ".join(f"{_json_field_sql(n, _kind(t))} AS {n}" for n, t in RIDE_FIELDS)
+    cols = ", ".join(n for n, _ in RIDE_FIELDS)
+    label_ctes = []
+    joins = []
+    for key, table, label in SILVER_LABELS:
+        _, id_col, label_col = LOOKUPS[table]
+        alias = f"l_{key}"
+        label_ctes.append(f"{alias} AS (SELECT CAST({id_col} AS INTEGER) AS id, min({label_col}) AS label "
+                          f"FROM {table} WHERE {id_col} IS NOT NULL GROUP BY 1)")
+        joins.append(f"LEFT JOIN {alias} ON s.{key} = {alias}.id")
+    labels = ", ".join(f"l_{key}.label AS {label}" for key, _, label in SILVER_LABELS)
+    completed = "('completed', 'complete', 'finished')"
+    cancelled = "('cancelled', 'canceled')"
+    status = "lower(trim(ride_status, ' '))"
+    return f"""
+WITH msg AS (
+  SELECT partition, "offset", "timestamp" AS kafka_timestamp, try(decode(value)) AS txt
+  FROM ride_stream
+), obj AS (
+  SELECT *, CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
+                 THEN CAST(txt AS JSON) END AS j
+  FROM msg
+), live AS (
+  SELECT {fields},
+    'live' AS source, kafka_timestamp, partition, "offset"
+  FROM obj
+), staging AS (
+  SELECT {cols}, 'history' AS source, CAST(NULL AS TIMESTAMPTZ) AS kafka_timestamp,
+         CAST(NULL AS INTEGER) AS partition, CAST(NULL AS BIGINT) AS "offset"
+  FROM bulk_rides WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
+  UNION ALL
+  SELECT * FROM live WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
+), {", ".join(label_ctes)},
+silver AS (
+  SELECT s.*, {labels} FROM staging s {" ".join(joins)}
+), ranked AS (
+  SELECT *, coalesce(dropoff_timestamp, pickup_timestamp, booking_timestamp) AS ride_event_ts,
+         row_number() OVER (PARTITION BY ride_id ORDER BY
+           coalesce(dropoff_timestamp, pickup_timestamp, booking_timestamp) DESC,
+           CASE WHEN source = 'live' THEN 1 ELSE 0 END DESC,
+           kafka_timestamp DESC NULLS LAST, partition DESC NULLS LAST, "offset" DESC NULLS LAST) AS rn
+  FROM silver WHERE ride_id IS NOT NULL
+    AND coalesce(dropoff_timestamp, pickup_timestamp, booking_timestamp) IS NOT NULL
+)
+SELECT ride_id, confirmation_number, passenger_id, driver_id, vehicle_id,
+  vehicle_type_id, vehicle_make_id, payment_method_id, ride_status_id, cancellation_reason_id,
+  pickup_city_id, dropoff_city_id,
+  CAST(strftime(CAST(booking_timestamp AS DATE), '%Y%m%d') AS INTEGER) AS booking_date_key,
+  CAST(strftime(CAST(pickup_timestamp AS DATE), '%Y%m%d') AS INTEGER) AS pickup_date_key,
+  ride_status AS ride_status_name, payment_method AS payment_method_name,
+  cancellation_reason AS cancellation_reason_name, vehicle_type, vehicle_make,
+  pickup_city_name, dropoff_city_name, booking_timestamp, pickup_timestamp, dropoff_timestamp,
+  CAST(booking_timestamp AS DATE) AS booking_date, CAST(hour(booking_timestamp) AS INTEGER) AS booking_hour,
+  pickup_latitude, pickup_longitude, dropoff_latitude, dropoff_longitude, distance_miles, duration_minutes,
+  base_fare, distance_fare, time_fare, subtotal, tip_amount, total_fare, surge_multiplier, rating, driver_rating,
+  {_half_up("(floor(epoch(pickup_timestamp)) - floor(epoch(booking_timestamp))) / 60.0", 2)} AS wait_minutes,
+  {_half_up("(floor(epoch(dropoff_timestamp)) - floor(epoch(pickup_timestamp))) / 60.0", 2)} AS actual_ride_minutes,
+  CASE WHEN distance_miles > 0 THEN total_fare / distance_miles END AS fare_per_mile,
+  CASE WHEN ride_status IS NOT NULL THEN {status} IN {completed} END AS is_completed,
+  CASE WHEN ride_status IS NOT NULL THEN {status} IN {cancelled} END AS is_cancelled,
+  ride_event_ts
+FROM ranked WHERE rn = 1
+"""
+
+
+# Reference SQL of the ride fact over the source tables (the session time zone must be UTC).
+FACT_RIDES_SQL = _fact_sql()
