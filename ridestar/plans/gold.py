@@ -269,7 +269,7 @@ def _half_up(expr: str, places: int) -> str:
     return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), {places}) AS DOUBLE)"
 
 
-def _fact_sql() -> str:
+def _fact_sql(zones: bool = False) -> str:
     from ridestar.schema import RIDE_FIELDS, SILVER_LABELS
     fields = ",\n    ".join(f"{_json_field_sql(n, _kind(t))} AS {n}" for n, t in RIDE_FIELDS)
     cols = ", ".join(n for n, _ in RIDE_FIELDS)
@@ -331,10 +331,12 @@ SELECT ride_id, confirmation_number, passenger_id, driver_id, vehicle_id,
   CASE WHEN distance_miles > 0 THEN total_fare / distance_miles END AS fare_per_mile,
   CASE WHEN ride_status IS NOT NULL THEN {status} IN {completed} END AS is_completed,
   CASE WHEN ride_status IS NOT NULL THEN {status} IN {cancelled} END AS is_cancelled,
-  ride_event_ts
+  ride_event_ts{", pickup_location_id, dropoff_location_id" if zones else ""}
 FROM ranked WHERE rn = 1
 """
 
 
 # Reference SQL of the ride fact over the source tables (the session time zone must be UTC).
 FACT_RIDES_SQL = _fact_sql()
+# The same, plus the winning observation's zone codes.
+FACT_WITH_ZONES_SQL = _fact_sql(zones=True)

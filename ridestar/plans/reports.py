@@ -382,3 +382,199 @@ def reconcile_fares(fact: DataFrame, tolerance: float = 0.005) -> DataFrame:
 
 def fare_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_fares(fact_rides_upsert(spark, source_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB over the source tables, session time zone UTC.
+
+def _with_fact(zones: bool = False) -> str:
+    from ridestar.plans.gold import FACT_RIDES_SQL, FACT_WITH_ZONES_SQL
+    return f"WITH fact AS ({FACT_WITH_ZONES_SQL if zones else FACT_RIDES_SQL})"
+
+
+def _money(expr: str, where: str | None = None) -> str:
+    filt = f" FILTER (WHERE {where})" if where else ""
+    return f"CAST(sum(CAST({expr} AS DECIMAL(24, 6))){filt} AS DOUBLE)"
+
+
+def _round(expr: str, places: int) -> str:
+    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), {places}) AS DOUBLE)"
+
+
+HOURLY_DEMAND_HEATMAP_SQL = f"""{_with_fact()}
+SELECT pickup_city_id, CAST(dayofweek(booking_date) + 1 AS INTEGER) AS day_of_week, booking_hour,
+  count(*) AS rides, count(*) FILTER (WHERE is_completed) AS completed_rides,
+  count(*) FILTER (WHERE is_cancelled) AS cancelled_rides,
+  100.0 * count(*) FILTER (WHERE is_cancelled) / count(*) AS cancellation_rate_pct
+FROM fact WHERE booking_timestamp IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CITY_PAIR_FLOWS_SQL = f"""{_with_fact()}
+SELECT pickup_city_id, dropoff_city_id, count(*) AS rides,
+  count(*) FILTER (WHERE is_completed) AS completed_rides,
+  {_money("total_fare", "is_completed")} AS revenue,
+  avg(distance_miles) FILTER (WHERE is_completed) AS avg_distance_miles,
+  pickup_city_id = dropoff_city_id AS same_city
+FROM fact GROUP BY 1, 2
+"""
+
+PAYMENT_MIX_BY_CITY_SQL = f"""{_with_fact()}
+SELECT pickup_city_id,
+  count(*) FILTER (WHERE payment_method_id = 1) AS pm_1, count(*) FILTER (WHERE payment_method_id = 2) AS pm_2,
+  count(*) FILTER (WHERE payment_method_id = 3) AS pm_3, count(*) FILTER (WHERE payment_method_id = 4) AS pm_4,
+  count(*) FILTER (WHERE payment_method_id = 5) AS pm_5,
+  count(*) FILTER (WHERE payment_method_id IS NULL OR payment_method_id NOT IN (1, 2, 3, 4, 5)) AS pm_other,
+  count(*) AS completed_rides
+FROM fact WHERE is_completed GROUP BY 1
+"""
+
+CANCELLATION_REASON_BREAKDOWN_SQL = f"""{_with_fact()},
+g AS (SELECT pickup_city_id, cancellation_reason_id, count(*) AS cancelled_rides,
+             min(cancellation_reason_name) AS name, count(driver_id) AS with_driver
+      FROM fact WHERE is_cancelled GROUP BY 1, 2)
+SELECT pickup_city_id, cancellation_reason_id,
+  CASE WHEN cancellation_reason_id IS NULL THEN 'Not given' ELSE coalesce(name, 'Unknown') END AS reason_name,
+  cancelled_rides,
+  {_round("100.0 * cancelled_rides / sum(cancelled_rides) OVER (PARTITION BY pickup_city_id)", 2)} AS share_pct,
+  with_driver
+FROM g
+"""
+
+DRIVER_MONTHLY_SCORECARD_SQL = f"""{_with_fact()}
+SELECT driver_id, strftime(booking_date, '%Y-%m') AS year_month, count(*) AS rides,
+  count(*) FILTER (WHERE is_completed) AS completed_rides,
+  count(*) FILTER (WHERE is_cancelled) AS cancelled_rides,
+  count(*) FILTER (WHERE is_completed) / count(*) AS completion_rate,
+  {_money("total_fare", "is_completed")} AS revenue,
+  {_money("tip_amount", "is_completed")} AS tips,
+  avg(rating) AS avg_rider_rating,
+  arg_max(driver_rating, booking_timestamp::VARCHAR || '|' || ride_id) AS last_driver_rating
+FROM fact WHERE driver_id IS NOT NULL AND booking_date IS NOT NULL GROUP BY 1, 2
+"""
+
+REVENUE_ROLLUP_SQL = f"""{_with_fact()},
+f AS (SELECT *, strftime(booking_date, '%Y-%m') AS year_month FROM fact
+      WHERE is_completed AND booking_date IS NOT NULL)
+SELECT CAST(3 - (grouping(year_month) + grouping(pickup_city_id) + grouping(payment_method_id)) AS INTEGER)
+         AS level,
+  year_month, pickup_city_id, payment_method_id, count(*) AS rides, {_money("total_fare")} AS revenue
+FROM f GROUP BY ROLLUP (year_month, pickup_city_id, payment_method_id)
+"""
+
+SURGE_CANCELLATION_MATRIX_SQL = f"""{_with_fact()},
+b AS (SELECT *,
+  CASE WHEN surge_multiplier <= 1.0 THEN '1 No surge' WHEN surge_multiplier <= 1.5 THEN '2 Low (1.0-1.5x)'
+       WHEN surge_multiplier <= 2.0 THEN '3 Medium (1.5-2.0x)' ELSE '4 High (2.0x+)' END AS surge_band,
+  CASE WHEN booking_hour BETWEEN 5 AND 9 THEN '1 Morning peak (5-9)'
+       WHEN booking_hour BETWEEN 10 AND 15 THEN '2 Midday (10-15)'
+       WHEN booking_hour BETWEEN 16 AND 19 THEN '3 Evening peak (16-19)'
+       WHEN booking_hour BETWEEN 20 AND 23 THEN '4 Night (20-23)' ELSE '5 Late night (0-4)' END AS time_of_day
+  FROM fact)
+SELECT surge_band, time_of_day, count(*) AS rides, count(*) FILTER (WHERE is_cancelled) AS cancelled_rides,
+  100.0 * count(*) FILTER (WHERE is_cancelled) / count(*) AS cancellation_rate_pct,
+  avg(surge_multiplier) AS avg_surge
+FROM b GROUP BY 1, 2
+"""
+
+TIP_RATE_BY_PAYMENT_SQL = f"""{_with_fact()}
+SELECT payment_method_id, rating, count(*) AS completed_rides,
+  count(*) FILTER (WHERE tip_amount > 0) AS tipped_rides,
+  100.0 * count(*) FILTER (WHERE tip_amount > 0) / count(*) AS tip_rate_pct,
+  avg(tip_amount) FILTER (WHERE tip_amount > 0) AS avg_tip,
+  avg(100.0 * tip_amount / subtotal) FILTER (WHERE tip_amount > 0 AND subtotal > 0) AS avg_tip_pct_of_subtotal
+FROM fact WHERE is_completed GROUP BY 1, 2
+"""
+
+REPEAT_DRIVER_PASSENGER_PAIRS_SQL = f"""{_with_fact()}
+SELECT driver_id, passenger_id, count(*) AS rides, min(booking_timestamp) AS first_booking,
+  max(booking_timestamp) AS last_booking, {_money("total_fare")} AS revenue
+FROM fact WHERE is_completed AND driver_id IS NOT NULL AND passenger_id IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 3
+"""
+
+TOP_ROUTES_PER_CITY_SQL = f"""{_with_fact(zones=True)},
+r AS (SELECT pickup_city_id, pickup_location_id, dropoff_location_id, count(*) AS rides,
+             avg(total_fare) AS avg_fare
+      FROM fact WHERE is_completed AND pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
+      GROUP BY 1, 2, 3),
+k AS (SELECT *, CAST(rank() OVER (PARTITION BY pickup_city_id ORDER BY rides DESC) AS INTEGER) AS route_rank
+      FROM r)
+SELECT pickup_city_id, pickup_location_id, dropoff_location_id, rides, route_rank, avg_fare
+FROM k WHERE route_rank <= 5
+"""
+
+WEEKLY_CITY_KPIS_SQL = f"""{_with_fact()}
+SELECT CAST(date_trunc('week', booking_date) AS DATE) AS week_start, pickup_city_id, count(*) AS rides,
+  count(*) FILTER (WHERE is_completed) AS completed_rides,
+  count(*) FILTER (WHERE is_cancelled) AS cancelled_rides,
+  coalesce({_money("total_fare", "is_completed")}, 0.0) AS revenue,
+  avg(wait_minutes) AS avg_wait_minutes,
+  100.0 * count(*) FILTER (WHERE is_cancelled) / count(*) AS cancellation_rate_pct
+FROM fact WHERE booking_date IS NOT NULL GROUP BY 1, 2
+"""
+
+CITY_CUMULATIVE_REVENUE_SQL = f"""{_with_fact()},
+m AS (SELECT pickup_city_id, strftime(booking_date, '%Y-%m') AS year_month,
+             coalesce({_money("total_fare")}, 0.0) AS revenue
+      FROM fact WHERE is_completed AND booking_date IS NOT NULL GROUP BY 1, 2)
+SELECT pickup_city_id, year_month, revenue,
+  sum(revenue) OVER (PARTITION BY pickup_city_id ORDER BY year_month
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue,
+  100.0 * revenue / nullif(sum(revenue) OVER (PARTITION BY year_month), 0) AS month_share_pct
+FROM m
+"""
+
+DRIVER_CITY_MONTHLY_RANK_SQL = f"""{_with_fact()},
+c AS (SELECT pickup_city_id, strftime(booking_date, '%Y-%m') AS year_month, driver_id,
+             count(*) AS completed_rides
+      FROM fact WHERE is_completed AND driver_id IS NOT NULL AND booking_date IS NOT NULL GROUP BY 1, 2, 3),
+k AS (SELECT *, CAST(dense_rank() OVER (PARTITION BY pickup_city_id, year_month ORDER BY completed_rides DESC)
+                     AS INTEGER) AS driver_rank FROM c)
+SELECT * FROM k WHERE driver_rank <= 10
+"""
+
+FARE_RECONCILIATION_SQL = f"""{_with_fact()},
+p AS (SELECT ride_id, subtotal, tip_amount, total_fare,
+        total_fare - (subtotal + coalesce(tip_amount, 0.0)) AS difference,
+        CASE WHEN subtotal IS NULL OR total_fare IS NULL THEN 'missing_amount'
+             WHEN total_fare < 0 THEN 'negative_total'
+             WHEN abs(total_fare - (subtotal + coalesce(tip_amount, 0.0))) > 0.005 THEN 'total_mismatch'
+        END AS problem
+      FROM fact WHERE is_completed)
+SELECT ride_id, problem, subtotal, tip_amount, total_fare, difference FROM p WHERE problem IS NOT NULL
+"""
+
+CALENDAR_COVERAGE_GAPS_SQL = f"""{_with_fact()},
+cal AS (SELECT CAST(strftime(CAST(d AS DATE), '%Y%m%d') AS INTEGER) AS date_key
+        FROM generate_series(TIMESTAMP '2024-01-01', TIMESTAMP '2027-12-31', INTERVAL 1 DAY) t(d))
+SELECT strftime(booking_date, '%Y-%m') AS year_month, count(*) AS rides,
+  min(booking_date) AS first_date, max(booking_date) AS last_date
+FROM fact WHERE booking_date_key IS NULL OR booking_date_key NOT IN (SELECT date_key FROM cal)
+GROUP BY 1
+"""
+
+MONTHLY_RETENTION_COHORTS_SQL = f"""{_with_fact()},
+a AS (SELECT DISTINCT passenger_id, strftime(booking_date, '%Y-%m') AS month FROM fact
+      WHERE passenger_id IS NOT NULL AND booking_date IS NOT NULL),
+c AS (SELECT passenger_id, min(month) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1),
+m AS (SELECT c.cohort_month,
+        CAST((CAST(a.month[1:4] AS INTEGER) * 12 + CAST(a.month[6:7] AS INTEGER))
+           - (CAST(c.cohort_month[1:4] AS INTEGER) * 12 + CAST(c.cohort_month[6:7] AS INTEGER)) AS INTEGER)
+          AS months_since,
+        count(*) AS active_passengers
+      FROM a JOIN c USING (passenger_id) GROUP BY 1, 2)
+SELECT m.cohort_month, months_since, cohort_size, active_passengers,
+  100.0 * active_passengers / cohort_size AS retention_pct
+FROM m JOIN s USING (cohort_month)
+"""
+
+PASSENGER_REBOOKING_GAPS_SQL = f"""{_with_fact()},
+g AS (SELECT passenger_id, booking_timestamp,
+        epoch(booking_timestamp) - epoch(lag(booking_timestamp) OVER (
+          PARTITION BY passenger_id ORDER BY booking_timestamp)) AS gap
+      FROM fact WHERE passenger_id IS NOT NULL AND booking_timestamp IS NOT NULL)
+SELECT passenger_id, count(*) AS rides, avg(gap) / 3600.0 AS avg_gap_hours, max(gap) / 3600.0 AS max_gap_hours,
+  min(booking_timestamp) AS first_booking, max(booking_timestamp) AS last_booking
+FROM g GROUP BY 1 HAVING count(*) >= 2
+"""
