@@ -28,6 +28,7 @@ from ridestar.schema import (
     SILVER_COLUMNS,
     VEHICLE_DIM,
 )
+from ridestar.plans.sql_builders import half_up as _half_up, silver_ctes as _silver_ctes
 from ridestar.session import fresh_dir
 from ridestar.sources.lookups import lookup_labels, read_lookup
 
@@ -242,71 +243,12 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
 
 # ------------------------------------------------------------ reference SQL
 
-def _json_field_sql(name: str, kind: str) -> str:
-    """DuckDB expression decoding one ride field from JSON column ``j``:
-    NULL when the value is missing, JSON null or of the wrong kind."""
-    path = f"'$.{name}'"
-    typ = f"json_type(j, {path})"
-    if kind == "string":
-        return (f"CASE WHEN {typ} = 'VARCHAR' THEN json_extract_string(j, {path}) "
-                f"WHEN {typ} NOT IN ('NULL') THEN CAST(json_extract(j, {path}) AS VARCHAR) END")
-    if kind == "int":
-        return (f"CASE WHEN {typ} IN ('BIGINT', 'UBIGINT') "
-                f"THEN TRY_CAST(CAST(json_extract(j, {path}) AS VARCHAR) AS INTEGER) END")
-    if kind == "double":
-        return (f"CASE WHEN {typ} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
-                f"THEN TRY_CAST(CAST(json_extract(j, {path}) AS VARCHAR) AS DOUBLE) END")
-    return f"CASE WHEN {typ} = 'VARCHAR' THEN TRY_CAST(json_extract_string(j, {path}) AS TIMESTAMPTZ) END"
-
-
-def _kind(t) -> str:
-    from pyspark.sql import types as T
-    return {T.StringType: "string", T.IntegerType: "int", T.DoubleType: "double"}.get(type(t), "timestamp")
-
-
-def _half_up(expr: str, places: int) -> str:
-    """Half-up rounding on the shortest decimal form of a double."""
-    return f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38, 18)), {places}) AS DOUBLE)"
-
-
 def _fact_sql(zones: bool = False) -> str:
-    from ridestar.schema import RIDE_FIELDS, SILVER_LABELS
-    fields = ",\n    ".join(f"{_json_field_sql(n, _kind(t))} AS {n}" for n, t in RIDE_FIELDS)
-    cols = ", ".join(n for n, _ in RIDE_FIELDS)
-    label_ctes = []
-    joins = []
-    for key, table, label in SILVER_LABELS:
-        _, id_col, label_col = LOOKUPS[table]
-        alias = f"l_{key}"
-        label_ctes.append(f"{alias} AS (SELECT CAST({id_col} AS INTEGER) AS id, min({label_col}) AS label "
-                          f"FROM {table} WHERE {id_col} IS NOT NULL GROUP BY 1)")
-        joins.append(f"LEFT JOIN {alias} ON s.{key} = {alias}.id")
-    labels = ", ".join(f"l_{key}.label AS {label}" for key, _, label in SILVER_LABELS)
     completed = "('completed', 'complete', 'finished')"
     cancelled = "('cancelled', 'canceled')"
     status = "lower(trim(ride_status, ' '))"
     return f"""
-WITH msg AS (
-  SELECT partition, "offset", "timestamp" AS kafka_timestamp, try(decode(value)) AS txt
-  FROM ride_stream
-), obj AS (
-  SELECT *, CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
-                 THEN CAST(txt AS JSON) END AS j
-  FROM msg
-), live AS (
-  SELECT {fields},
-    'live' AS source, kafka_timestamp, partition, "offset"
-  FROM obj
-), staging AS (
-  SELECT {cols}, 'history' AS source, CAST(NULL AS TIMESTAMPTZ) AS kafka_timestamp,
-         CAST(NULL AS INTEGER) AS partition, CAST(NULL AS BIGINT) AS "offset"
-  FROM bulk_rides WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
-  UNION ALL
-  SELECT * FROM live WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
-), {", ".join(label_ctes)},
-silver AS (
-  SELECT s.*, {labels} FROM staging s {" ".join(joins)}
-), ranked AS (
+WITH {_silver_ctes()}, ranked AS (
   SELECT *, coalesce(dropoff_timestamp, pickup_timestamp, booking_timestamp) AS ride_event_ts,
          row_number() OVER (PARTITION BY ride_id ORDER BY
            coalesce(dropoff_timestamp, pickup_timestamp, booking_timestamp) DESC,
@@ -340,3 +282,38 @@ FROM ranked WHERE rn = 1
 FACT_RIDES_SQL = _fact_sql()
 # The same, plus the winning observation's zone codes.
 FACT_WITH_ZONES_SQL = _fact_sql(zones=True)
+
+
+def _history_sql(spec: tuple[str, list[str], list[str]]) -> str:
+    key, tracked, untracked = spec
+    attrs = tracked + untracked
+    changed = " OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in tracked)
+    last = ", ".join(f"arg_max({c}, effective_ts) AS {c}" for c in attrs)
+    return f"""
+WITH {_silver_ctes()},
+obs AS (
+  SELECT {key}, {", ".join(attrs)}, booking_timestamp AS effective_ts,
+    row_number() OVER (PARTITION BY {key}, booking_timestamp ORDER BY
+      CASE WHEN source = 'live' THEN 1 ELSE 0 END DESC, kafka_timestamp DESC NULLS LAST,
+      partition DESC NULLS LAST, "offset" DESC NULLS LAST) AS rn
+  FROM silver WHERE {key} IS NOT NULL AND booking_timestamp IS NOT NULL
+), flagged AS (
+  SELECT *, CASE WHEN lag(effective_ts) OVER w IS NULL OR {changed} THEN 1 ELSE 0 END AS chg
+  FROM obs WHERE rn = 1 WINDOW w AS (PARTITION BY {key} ORDER BY effective_ts)
+), numbered AS (
+  SELECT *, sum(chg) OVER (PARTITION BY {key} ORDER BY effective_ts ROWS UNBOUNDED PRECEDING) AS ver
+  FROM flagged
+), versions AS (
+  SELECT {key}, ver, min(effective_ts) AS start_at, {last}, max(effective_ts) AS effective_ts
+  FROM numbered GROUP BY {key}, ver
+)
+SELECT {key}, {", ".join(attrs)}, effective_ts, start_at AS __START_AT,
+  lead(start_at) OVER (PARTITION BY {key} ORDER BY start_at) AS __END_AT
+FROM versions
+"""
+
+
+# Reference SQL of the three history dimensions.
+DIM_DRIVER_HISTORY_SQL = _history_sql(DRIVER_DIM)
+DIM_PASSENGER_HISTORY_SQL = _history_sql(PASSENGER_DIM)
+DIM_VEHICLE_HISTORY_SQL = _history_sql(VEHICLE_DIM)
