@@ -16,6 +16,7 @@ from ridestar.plans.bronze import (
     lookup_rows,
 )
 from ridestar.plans.gold import (
+    FACT_RIDES_SQL,
     dim_driver_from_silver,
     dim_passenger_from_silver,
     dim_vehicle_from_silver,
@@ -293,3 +294,107 @@ def fact_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     before = fact_from_silver(silver.where(F.col("source") == "history"))
     after = fact_from_silver(silver)
     return change_feed(before, after, "ride_id")
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB over the source tables, session time zone UTC.
+
+def _ctes() -> str:
+    from ridestar.plans.sql_builders import silver_ctes
+    return f"WITH {silver_ctes()}"
+
+
+def _orphan_sql() -> str:
+    parts = []
+    for key, table, _ in SILVER_LABELS:
+        id_col = LOOKUPS[table][1]
+        parts.append(f"({key} IS NOT NULL AND {key} NOT IN "
+                     f"(SELECT CAST({id_col} AS INTEGER) FROM {table} WHERE {id_col} IS NOT NULL))")
+    return parts
+
+
+EARLY_PICKUP_WARNINGS_SQL = f"""{_ctes()}
+SELECT ride_id, source, partition, "offset", booking_timestamp, pickup_timestamp,
+  CAST(floor(epoch(booking_timestamp)) - floor(epoch(pickup_timestamp)) AS BIGINT) AS early_seconds
+FROM silver WHERE pickup_timestamp < booking_timestamp
+"""
+
+REFERENCE_INTEGRITY_CHECK_SQL = f"""{_ctes()}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{key}' AS key_column, count(*) FILTER (WHERE {cond}) AS orphan_rows,
+  count(DISTINCT CASE WHEN {cond} THEN {key} END) AS orphan_ids, count(*) FILTER (WHERE {key} IS NULL) AS null_rows
+FROM silver"""
+    for (key, _, _), cond in zip(SILVER_LABELS, _orphan_sql()))
+
+QUALITY_REPORT_SQL = f"""{_ctes()},
+bronze AS (SELECT ride_id, total_fare FROM bulk_rides UNION ALL SELECT ride_id, total_fare FROM live),
+fact AS ({FACT_RIDES_SQL})
+SELECT 'ride_id_not_null' AS rule, 'bronze' AS layer, 'drop' AS action,
+  count(*) FILTER (WHERE ride_id IS NOT NULL) AS passed, count(*) FILTER (WHERE ride_id IS NULL) AS failed,
+  CAST(0 AS BIGINT) AS unknown FROM bronze
+UNION ALL SELECT 'total_fare_non_negative', 'bronze', 'drop', count(*) FILTER (WHERE total_fare >= 0),
+  count(*) FILTER (WHERE total_fare < 0), count(*) FILTER (WHERE total_fare IS NULL) FROM bronze
+UNION ALL SELECT 'pickup_after_booking', 'silver', 'warn',
+  count(*) FILTER (WHERE pickup_timestamp >= booking_timestamp),
+  count(*) FILTER (WHERE pickup_timestamp < booking_timestamp),
+  count(*) FILTER (WHERE pickup_timestamp IS NULL OR booking_timestamp IS NULL) FROM silver
+UNION ALL SELECT 'lookup_integrity', 'silver', 'warn',
+  count(*) FILTER (WHERE NOT ({" OR ".join(_orphan_sql())})),
+  count(*) FILTER (WHERE {" OR ".join(_orphan_sql())}), CAST(0 AS BIGINT) FROM silver
+UNION ALL SELECT 'fact_unique_ride', 'gold', 'validation',
+  CASE WHEN count(*) = count(DISTINCT ride_id) THEN 1 ELSE 0 END,
+  CASE WHEN count(*) = count(DISTINCT ride_id) THEN 0 ELSE 1 END, CAST(0 AS BIGINT) FROM fact
+"""
+
+SHARED_PHONE_PASSENGERS_SQL = f"""{_ctes()}
+SELECT passenger_phone, count(DISTINCT passenger_id) AS passengers,
+  list_sort(list(DISTINCT passenger_id)) AS passenger_ids, count(*) AS rides
+FROM silver WHERE passenger_id IS NOT NULL AND passenger_phone IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT passenger_id) >= 2
+"""
+
+STATUS_TRANSITION_AUDIT_SQL = f"""{_ctes()},
+t AS (SELECT ride_id, lag(ride_status_id) OVER w AS from_status_id, ride_status_id AS to_status_id,
+             row_number() OVER w AS pos
+      FROM live WHERE ride_id IS NOT NULL
+      WINDOW w AS (PARTITION BY ride_id ORDER BY kafka_timestamp, partition, "offset"))
+SELECT from_status_id, to_status_id, count(*) AS transitions, count(DISTINCT ride_id) AS rides,
+  to_status_id < from_status_id AS backwards
+FROM t WHERE pos > 1 GROUP BY 1, 2
+"""
+
+DUPLICATE_DELIVERY_AUDIT_SQL = f"""{_ctes()},
+m AS (SELECT ride_id, count(*) AS live_messages, count(DISTINCT value) AS distinct_payloads
+      FROM live WHERE ride_id IS NOT NULL GROUP BY 1),
+r AS (SELECT DISTINCT ride_id FROM live WHERE ride_id IS NOT NULL
+      GROUP BY ride_id, key, value HAVING count(*) >= 2),
+h AS (SELECT ride_id, count(*) AS history_rows FROM bulk_rides WHERE ride_id IS NOT NULL GROUP BY 1),
+j AS (SELECT coalesce(m.ride_id, h.ride_id) AS ride_id, coalesce(live_messages, 0) AS live_messages,
+             coalesce(distinct_payloads, 0) AS distinct_payloads, coalesce(history_rows, 0) AS history_rows,
+             r.ride_id IS NOT NULL AS retried
+      FROM m FULL OUTER JOIN h ON m.ride_id = h.ride_id LEFT JOIN r ON r.ride_id = coalesce(m.ride_id, h.ride_id))
+SELECT ride_id, live_messages, distinct_payloads, live_messages - distinct_payloads AS retried_copies,
+  history_rows, history_rows > 0 AND live_messages > 0 AS in_both
+FROM j WHERE retried OR (history_rows > 0 AND live_messages > 0)
+"""
+
+LOOKUP_LABEL_CONFLICTS_SQL = f"""
+WITH rows AS (
+  SELECT 'cities' AS lookup, CAST(city_id AS BIGINT) AS id, city AS label FROM map_cities
+  UNION ALL SELECT 'ride_statuses', ride_status_id, ride_status FROM map_ride_statuses
+  UNION ALL SELECT 'cancellation_reasons', cancellation_reason_id, cancellation_reason FROM map_cancellation_reasons
+  UNION ALL SELECT 'payment_methods', payment_method_id, payment_method FROM map_payment_methods
+  UNION ALL SELECT 'vehicle_makes', vehicle_make_id, vehicle_make FROM map_vehicle_makes
+  UNION ALL SELECT 'vehicle_types', vehicle_type_id, vehicle_type FROM map_vehicle_types
+), g AS (
+  SELECT lookup, id, list_sort(list(DISTINCT label) FILTER (WHERE label IS NOT NULL)) AS labels,
+         max(CASE WHEN label IS NULL THEN 1 ELSE 0 END) AS has_null
+  FROM rows GROUP BY 1, 2
+), p AS (
+  SELECT lookup, id, labels,
+    CASE WHEN len(labels) + has_null >= 2 THEN 'conflict'
+         WHEN len(labels) = 1 AND regexp_matches(labels[1], '^[ \\t]|[ \\t]$') THEN 'untidy'
+         WHEN len(labels) = 0 AND has_null = 1 THEN 'null_label' END AS problem
+  FROM g)
+SELECT * FROM p WHERE problem IS NOT NULL
+"""

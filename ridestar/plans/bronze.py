@@ -115,3 +115,16 @@ def live_as_observations(live: DataFrame) -> DataFrame:
     """Bronze live rows with staging provenance."""
     return live.select(*RIDE_COLUMNS, F.lit("live").alias("source"),
                        "kafka_timestamp", "partition", "offset")
+
+
+def _ingest_sql() -> str:
+    from ridestar.plans.sql_builders import silver_ctes
+    return f"""
+WITH {silver_ctes()}
+SELECT event_key, {", ".join(RIDE_COLUMNS)}, topic, partition, "offset", kafka_timestamp
+FROM live WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
+"""
+
+
+# Reference SQL of the bronze live table (DuckDB, session time zone UTC).
+RIDE_STREAM_INGEST_SQL = _ingest_sql()

@@ -48,3 +48,13 @@ def enrich(staged: DataFrame, labels: dict[str, DataFrame]) -> DataFrame:
 def silver_rides_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver: every staged observation with its lookup labels."""
     return enrich(rides_staging_build(spark, source_dir), label_tables(spark, source_dir))
+
+
+def _silver_sql(table: str) -> str:
+    from ridestar.plans.sql_builders import silver_ctes
+    return f"WITH {silver_ctes()}\nSELECT * FROM {table}"
+
+
+# Reference SQL of staging and silver (DuckDB, session time zone UTC).
+RIDES_STAGING_BUILD_SQL = _silver_sql("staging")
+SILVER_RIDES_ENRICH_SQL = _silver_sql("silver")

@@ -56,14 +56,14 @@ def silver_ctes() -> str:
     status = "lower(trim(ride_status, ' '))"
     return f"""
 msg AS (
-  SELECT partition, "offset", "timestamp" AS kafka_timestamp, try(decode(value)) AS txt
+  SELECT key, value, topic, partition, "offset", "timestamp" AS kafka_timestamp, try(decode(value)) AS txt
   FROM ride_stream
 ), obj AS (
   SELECT *, CASE WHEN json_valid(txt) AND json_type(CAST(txt AS JSON)) = 'OBJECT'
                  THEN CAST(txt AS JSON) END AS j
   FROM msg
 ), live AS (
-  SELECT {fields},
+  SELECT try(decode(key)) AS event_key, key, value, topic, {fields},
     'live' AS source, kafka_timestamp, partition, "offset"
   FROM obj
 ), staging AS (
@@ -71,7 +71,8 @@ msg AS (
          CAST(NULL AS INTEGER) AS partition, CAST(NULL AS BIGINT) AS "offset"
   FROM bulk_rides WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
   UNION ALL
-  SELECT * FROM live WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
+  SELECT {cols}, source, kafka_timestamp, partition, "offset" FROM live
+  WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
 ), {", ".join(label_ctes)},
 silver AS (
   SELECT s.*, {labels} FROM staging s {" ".join(joins)}
