@@ -398,3 +398,60 @@ WITH rows AS (
   FROM g)
 SELECT * FROM p WHERE problem IS NOT NULL
 """
+
+
+def _version_stats_sql(name: str, key: str, tracked: list[str]) -> str:
+    from ridestar.plans import gold
+    dim = getattr(gold, f"DIM_{name.upper()}_HISTORY_SQL")
+    cols = ", ".join(tracked)
+    return f"""SELECT '{name}' AS dimension, count(*) AS keys, CAST(sum(v) AS BIGINT) AS versions,
+  count(*) FILTER (WHERE v > 1) AS changed_keys, CAST(max(v) AS BIGINT) AS max_versions,
+  count(*) FILTER (WHERE same >= 2) AS returning_keys
+FROM (SELECT {key}, sum(n) AS v, max(n) AS same
+      FROM (SELECT {key}, {cols}, count(*) AS n FROM ({dim}) GROUP BY ALL) GROUP BY 1)"""
+
+
+DIMENSION_VERSION_STATS_SQL = "\nUNION ALL\n".join([
+    _version_stats_sql("driver", DRIVER_DIM[0], DRIVER_DIM[1]),
+    _version_stats_sql("passenger", PASSENGER_DIM[0], PASSENGER_DIM[1]),
+    _version_stats_sql("vehicle", VEHICLE_DIM[0], VEHICLE_DIM[1]),
+])
+
+FACT_UNIQUENESS_CHECK_SQL = f"""WITH fact AS ({FACT_RIDES_SQL})
+SELECT count(*) AS fact_rows, count(DISTINCT ride_id) AS distinct_ride_ids,
+  count(*) FILTER (WHERE ride_id IS NULL) AS null_ride_ids,
+  count(*) = count(DISTINCT ride_id) AND count(*) FILTER (WHERE ride_id IS NULL) = 0 AS passed
+FROM fact
+"""
+
+HISTORY_LIVE_OVERLAP_SQL = f"""{_ctes()}, fact AS ({FACT_RIDES_SQL}),
+h AS (SELECT ride_id, min(ride_status_id) AS history_status_id FROM bulk_rides WHERE ride_id IS NOT NULL GROUP BY 1),
+l AS (SELECT ride_id, count(*) AS live_messages,
+        arg_max(ride_status_id, (coalesce(dropoff_timestamp, pickup_timestamp, booking_timestamp),
+                                 kafka_timestamp, "offset"))
+          FILTER (WHERE coalesce(dropoff_timestamp, pickup_timestamp, booking_timestamp) IS NOT NULL)
+          AS live_status_id
+      FROM live WHERE ride_id IS NOT NULL GROUP BY 1)
+SELECT h.ride_id, history_status_id, live_status_id, fact.ride_status_id AS fact_status_id, live_messages
+FROM h JOIN l USING (ride_id) LEFT JOIN fact USING (ride_id)
+"""
+
+
+def _change_feed_sql() -> str:
+    from ridestar.plans.gold import FACT_COLUMNS, FACT_RIDES_SQL
+    before = FACT_RIDES_SQL.replace("FROM silver WHERE ride_id IS NOT NULL",
+                                    "FROM silver WHERE source = 'history' AND ride_id IS NOT NULL")
+    cols = ", ".join(FACT_COLUMNS)
+    return f"""WITH b AS ({before}), a AS ({FACT_RIDES_SQL}),
+ins AS (SELECT * FROM a WHERE ride_id NOT IN (SELECT ride_id FROM b)),
+del AS (SELECT * FROM b WHERE ride_id NOT IN (SELECT ride_id FROM a)),
+chg AS (SELECT ride_id FROM (SELECT {cols} FROM a WHERE ride_id IN (SELECT ride_id FROM b)
+                              EXCEPT SELECT {cols} FROM b))
+SELECT 'insert' AS _change_type, * FROM ins
+UNION ALL SELECT 'delete', * FROM del
+UNION ALL SELECT 'update_preimage', * FROM b WHERE ride_id IN (SELECT ride_id FROM chg)
+UNION ALL SELECT 'update_postimage', * FROM a WHERE ride_id IN (SELECT ride_id FROM chg)
+"""
+
+
+FACT_CHANGE_FEED_SQL = _change_feed_sql()

@@ -128,3 +128,4 @@ FROM live WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)
 
 # Reference SQL of the bronze live table (DuckDB, session time zone UTC).
 RIDE_STREAM_INGEST_SQL = _ingest_sql()
+

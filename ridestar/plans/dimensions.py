@@ -72,3 +72,42 @@ def fleet_mix(vehicles: DataFrame) -> DataFrame:
 
 def fleet_mix_current(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet_mix(dim_vehicle_history(spark, source_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB over the source tables, session time zone UTC.
+
+def _dim(name: str) -> str:
+    from ridestar.plans import gold
+    return f"({getattr(gold, f'DIM_{name}_HISTORY_SQL')})"
+
+
+def _point_in_time_sql() -> str:
+    from ridestar.plans.gold import FACT_RIDES_SQL
+    return f"""
+WITH fact AS ({FACT_RIDES_SQL}), d AS {_dim("DRIVER")}, p AS {_dim("PASSENGER")}, v AS {_dim("VEHICLE")}
+SELECT f.ride_id, f.booking_timestamp, d.driver_phone, d.driver_license, p.passenger_email, p.passenger_phone,
+  v.vehicle_color, v.license_plate, d.__START_AT AS driver_version_start,
+  p.__START_AT AS passenger_version_start, v.__START_AT AS vehicle_version_start
+FROM fact f
+LEFT JOIN d ON f.driver_id = d.driver_id AND d.__START_AT <= f.booking_timestamp
+  AND (d.__END_AT IS NULL OR f.booking_timestamp < d.__END_AT)
+LEFT JOIN p ON f.passenger_id = p.passenger_id AND p.__START_AT <= f.booking_timestamp
+  AND (p.__END_AT IS NULL OR f.booking_timestamp < p.__END_AT)
+LEFT JOIN v ON f.vehicle_id = v.vehicle_id AND v.__START_AT <= f.booking_timestamp
+  AND (v.__END_AT IS NULL OR f.booking_timestamp < v.__END_AT)
+"""
+
+
+RIDES_POINT_IN_TIME_SQL = _point_in_time_sql()
+DRIVER_PROFILE_AS_OF_SQL = f"""
+SELECT driver_id, driver_name, driver_phone, driver_license, driver_rating, __START_AT AS valid_from,
+  __END_AT AS valid_to
+FROM {_dim("DRIVER")} d
+WHERE __START_AT <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+  AND (__END_AT IS NULL OR TIMESTAMPTZ '2025-01-01 00:00:00+00' < __END_AT)
+"""
+FLEET_MIX_CURRENT_SQL = f"""
+SELECT vehicle_type, vehicle_make, vehicle_color, count(DISTINCT vehicle_id) AS vehicles
+FROM {_dim("VEHICLE")} v WHERE __END_AT IS NULL GROUP BY 1, 2, 3
+"""

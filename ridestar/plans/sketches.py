@@ -120,3 +120,35 @@ def driver_overlaps(fact: DataFrame) -> DataFrame:
 
 def overlapping_driver_rides(spark: SparkSession, source_dir: str) -> DataFrame:
     return driver_overlaps(fact_rides_upsert(spark, source_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB over the source tables, session time zone UTC.
+
+def _trips_sql(completed_only: bool) -> str:
+    from ridestar.plans.gold import FACT_RIDES_SQL
+    extra = "AND is_completed " if completed_only else ""
+    return f"""WITH fact AS ({FACT_RIDES_SQL}),
+t AS (SELECT * FROM fact WHERE driver_id IS NOT NULL AND pickup_timestamp IS NOT NULL
+      AND dropoff_timestamp IS NOT NULL AND dropoff_timestamp > pickup_timestamp {extra})"""
+
+
+DRIVER_DAILY_UTILIZATION_SQL = f"""{_trips_sql(True)},
+o AS (SELECT driver_id, CAST(pickup_timestamp AS DATE) AS pickup_date, epoch(pickup_timestamp) AS s,
+        epoch(dropoff_timestamp) AS e,
+        max(epoch(dropoff_timestamp)) OVER (PARTITION BY driver_id, CAST(pickup_timestamp AS DATE)
+          ORDER BY epoch(pickup_timestamp), epoch(dropoff_timestamp)
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+      FROM t)
+SELECT driver_id, pickup_date, count(*) AS rides, sum(greatest(0, e - greatest(s, coalesce(m, s)))) / 60.0
+  AS busy_minutes, sum(e - s) / 60.0 AS summed_minutes
+FROM o GROUP BY 1, 2
+"""
+
+OVERLAPPING_DRIVER_RIDES_SQL = f"""{_trips_sql(False)}
+SELECT a.driver_id, a.ride_id AS ride_id_a, b.ride_id AS ride_id_b,
+  epoch(least(a.dropoff_timestamp, b.dropoff_timestamp)) - epoch(greatest(a.pickup_timestamp, b.pickup_timestamp))
+    AS overlap_seconds
+FROM t a JOIN t b ON a.driver_id = b.driver_id AND a.ride_id < b.ride_id
+  AND a.pickup_timestamp < b.dropoff_timestamp AND b.pickup_timestamp < a.dropoff_timestamp
+"""
