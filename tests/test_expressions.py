@@ -54,3 +54,15 @@ def test_minutes_between_whole_seconds(spark):
     df = spark.createDataFrame([("2025-01-01 10:00:00.900", "2025-01-01 10:01:00.100")], "a string, b string")
     df = df.select(F.to_timestamp("a").alias("a"), F.to_timestamp("b").alias("b"))
     assert df.select(minutes_between("a", "b")).first()[0] == 1.0
+
+
+def test_status_labels_as_delivered(spark, data_dir):
+    import os
+
+    from ridestar.plans.scalars import fn_string
+    rows = {(r["ride_status"], r["is_completed"], r["is_cancelled"])
+            for r in fn_string(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    assert ("Cancelled\t", False, False) in rows
+    assert ("completed ", True, False) in rows
+    assert ("FINISHED", True, False) in rows
+    assert ("canceled", False, True) in rows
