@@ -63,6 +63,6 @@ def test_status_labels_as_delivered(spark, data_dir):
     rows = {(r["ride_status"], r["is_completed"], r["is_cancelled"])
             for r in fn_string(spark, os.path.join(data_dir, "sf0.01")).collect()}
     assert ("Cancelled\t", False, False) in rows
-    assert ("completed ", True, False) in rows
+    assert (" completed ", True, False) in rows
     assert ("FINISHED", True, False) in rows
     assert ("canceled", False, True) in rows
