@@ -38,18 +38,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
-def checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """Shared folder for checkpoints and work tables.
 
-    Uses ``spark.checkpoint.dir`` when the session names one; otherwise sets
-    one under the warehouse folder so that ``DataFrame.checkpoint`` works.
+    Uses ``spark.checkpoint.dir`` when the session names one. Only when it is
+    unset (a local run) is ``fallback`` used, or else a folder under the
+    session's warehouse; the context's checkpoint folder is set to match.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "/_ridestar_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
+        root = fallback or (spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+                            + "/_ridestar_checkpoints")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root

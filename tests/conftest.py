@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from ridestar.session import build_session
+from ridestar.session import build_session, checkpoint_root
 
 
 @pytest.fixture(scope="session")
@@ -11,9 +11,10 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="ridestar-tests-")
     session = build_session(
         "local[*]", shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-               "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
+        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
     )
+    # The cluster's checkpoint folder if the session names one, else our own.
+    checkpoint_root(session, fallback=os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
