@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridestar.functions.rides import count_true, ride_event_ts
 from ridestar.operators.change_feed import change_feed
 from ridestar.plans.bronze import (
+    apply_bronze_rules,
     bronze_rules,
     decoded_messages,
     history_rows,
@@ -24,7 +25,7 @@ from ridestar.plans.gold import (
 )
 from ridestar.plans.silver import silver_rides_enrich
 from ridestar.schema import DRIVER_DIM, LOOKUPS, PASSENGER_DIM, SILVER_LABELS, VEHICLE_DIM
-from ridestar.sources.lookups import read_lookup
+from ridestar.sources.lookups import lookup_labels, read_lookup
 from ridestar.sources.stream import decode_events, read_event_log, topic_path
 
 
@@ -455,3 +456,60 @@ UNION ALL SELECT 'update_postimage', * FROM a WHERE ride_id IN (SELECT ride_id F
 
 
 FACT_CHANGE_FEED_SQL = _change_feed_sql()
+
+
+# ------------------------------------------------------------ late cancellations
+
+def cancellations_after_accept(messages: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Rides cancelled after a driver accepted them, per pickup city and reason.
+
+    Per ride (bronze live rows): the broker time of its first acceptance
+    (status 2) and of its first cancellation (a status whose label means
+    cancelled); rides whose cancellation came at or after the acceptance are
+    summarised by the cancelling message's city and reason. Aggregation runs
+    ride first, then group, so no group is gathered row by row.
+    """
+    from ridestar.functions.rides import is_cancelled
+
+    flags = statuses.select(F.col("id").alias("ride_status_id"), is_cancelled("label").alias("_cancel"))
+    rows = apply_bronze_rules(messages).join(flags, "ride_status_id", "left")
+    cancel = F.when(F.col("_cancel"), F.struct("kafka_timestamp", "pickup_city_id", "cancellation_reason_id"))
+    per_ride = rows.groupBy("ride_id").agg(
+        F.min(F.when(F.col("ride_status_id") == 2, F.col("kafka_timestamp"))).alias("accepted_at"),
+        F.min(cancel).alias("_c"),
+    ).where(F.col("accepted_at").isNotNull() & F.col("_c").isNotNull()
+            & (F.col("_c.kafka_timestamp") >= F.col("accepted_at")))
+    minutes = (F.unix_micros("_c.kafka_timestamp") - F.unix_micros("accepted_at")) / 60_000_000.0
+    return per_ride.groupBy(F.col("_c.pickup_city_id").alias("pickup_city_id"),
+                            F.col("_c.cancellation_reason_id").alias("cancellation_reason_id")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.avg(minutes).alias("avg_minutes_to_cancel"),
+        F.max(minutes).alias("max_minutes_to_cancel"),
+    )
+
+
+def cancellation_after_accept(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancellations that came after a driver accepted, with the time it took."""
+    statuses = lookup_labels(read_lookup(spark, source_dir, "map_ride_statuses"), "map_ride_statuses")
+    return cancellations_after_accept(decoded_messages(spark, source_dir), statuses)
+
+
+CANCELLATION_AFTER_ACCEPT_SQL = f"""{_ctes()},
+st AS (SELECT CAST(ride_status_id AS INTEGER) AS id,
+              lower(trim(min(ride_status), ' ')) IN ('cancelled', 'canceled') AS is_cancel
+       FROM map_ride_statuses WHERE ride_status_id IS NOT NULL GROUP BY 1),
+L AS (SELECT live.*, st.is_cancel FROM live LEFT JOIN st ON live.ride_status_id = st.id
+      WHERE ride_id IS NOT NULL AND (total_fare IS NULL OR total_fare >= 0)),
+r AS (SELECT ride_id, min(kafka_timestamp) FILTER (WHERE ride_status_id = 2) AS accepted_at,
+             min(kafka_timestamp) FILTER (WHERE is_cancel) AS cancelled_at,
+             arg_min(pickup_city_id, (kafka_timestamp, pickup_city_id, cancellation_reason_id))
+               FILTER (WHERE is_cancel) AS pickup_city_id,
+             arg_min(cancellation_reason_id, (kafka_timestamp, pickup_city_id, cancellation_reason_id))
+               FILTER (WHERE is_cancel) AS cancellation_reason_id
+      FROM L GROUP BY 1)
+SELECT pickup_city_id, cancellation_reason_id, count(*) AS rides,
+  avg((epoch(cancelled_at) - epoch(accepted_at)) / 60.0) AS avg_minutes_to_cancel,
+  max((epoch(cancelled_at) - epoch(accepted_at)) / 60.0) AS max_minutes_to_cancel
+FROM r WHERE accepted_at IS NOT NULL AND cancelled_at IS NOT NULL AND cancelled_at >= accepted_at
+GROUP BY 1, 2
+"""
