@@ -7,8 +7,8 @@ Layout under ``store_dir``::
     bronze/live              decoded topic messages (stream, append)
     staging/history|live     ride observations with provenance
     silver/history|live      observations with lookup labels
-    gold/fact_state/v=N      winning silver row per ride (upsert state)
-    gold/fact_rides/v=N      the ride fact, clustered by date and city
+    gold/fact_state/_month=M winning silver row per ride, by booking month,
+                             ordered by booking date and pickup city
     gold/dim_*/v=N           history dimensions
     gold/dim_<lookup>, gold/dim_date   rebuilt every run
     _checkpoints/<stream>    one checkpoint per stream
@@ -19,12 +19,15 @@ after the last committed batch. Gold tables are versioned folders; a version
 is visible once committed, and micro-batch ``n`` writes version ``n + 1``, so
 replaying a batch rewrites the same version with the same rows.
 
-Fact upserts touch only the rides in the batch: the winners of
-``current state of those rides + batch rows`` replace their old rows. History
-dimensions rebuild only the keys seen in the batch, from every retained
-silver observation of those keys, so a late row lands at its place in
-history. On Parquet each version rewrites the table's files; on a table
-format with row-level operations the same change sets feed a MERGE.
+Fact upserts rewrite only the booking months the batch touches: two narrow
+columns of the state (ride id, month) locate the months holding the batch's
+rides, those months are recomputed from their rows plus the batch, and
+dynamic partition overwrite replaces just them. A replay recomputes the same
+months to the same rows. The ride fact is the fact columns of this state.
+History dimensions rebuild only the keys seen in the batch, from every
+retained silver observation of those keys, so a late row lands at its place
+in history; each dimension version is a rewrite (on a table format with
+row-level operations the same change sets feed a MERGE).
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.functions.rides import ride_event_ts
+from ridestar.functions.rides import ride_event_ts, utc_date
 from ridestar.operators.history import scd2_history
 from ridestar.operators.latest import arrival_order, row_fingerprint
 from ridestar.operators.layout import current_version, path_exists, publish, read_current
@@ -46,7 +49,6 @@ from ridestar.plans.bronze import (
     lookup_rows,
 )
 from ridestar.plans.gold import (
-    FACT_CLUSTERING,
     dim_date,
     fact_columns,
     latest_observations,
@@ -149,6 +151,33 @@ def _fact_state(silver: DataFrame) -> DataFrame:
     return latest_observations(silver).select(*SILVER_COLUMNS)
 
 
+def _month() -> F.Column:
+    """Partition of a state row: UTC booking month, or 'none' without a booking time."""
+    return F.coalesce(F.date_format(utc_date("booking_timestamp"), "yyyy-MM"), F.lit("none"))
+
+
+def _write_state(rows: DataFrame, root: str, replace_all: bool = False) -> None:
+    """Write state rows by month, replacing only the months present in ``rows``.
+
+    ``replace_all`` writes the whole table instead; that write leaves the
+    root ``_SUCCESS`` marker by which later runs know the table exists.
+    Within the write, rows are range-partitioned and sorted by booking date
+    and pickup city, so each file covers a narrow date range.
+    """
+    order = [F.col("_month"), utc_date("booking_timestamp"), F.col("pickup_city_id")]
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+     .partitionBy("_month").parquet(root))
+
+
+def read_fact(spark: SparkSession, store: "Store") -> DataFrame:
+    """The ride fact: fact columns of the stored state."""
+    spark.catalog.refreshByPath(store.path("gold", "fact_state"))
+    state = spark.read.parquet(store.path("gold", "fact_state")).drop("_month")
+    return fact_columns(state.withColumn("ride_event_ts", ride_event_ts()))
+
+
 # ------------------------------------------------------------ steps
 
 def load_lookups(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
@@ -193,8 +222,9 @@ def ingest_live(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
 def bootstrap_gold(spark: SparkSession, store: Store) -> None:
     """Version 0 of the fact state and history dimensions, from the history alone."""
     silver = spark.read.parquet(store.path("silver", "history"))
-    if current_version(spark, store.path("gold", "fact_state")) is None:
-        publish(_fact_state(silver), store.path("gold", "fact_state"), version=0)
+    state_root = store.path("gold", "fact_state")
+    if not path_exists(spark, state_root + "/_SUCCESS"):
+        _write_state(_fact_state(silver).withColumn("_month", _month()), state_root, replace_all=True)
     for name, spec in DIMENSIONS.items():
         if current_version(spark, store.path("gold", name)) is None:
             publish(_build_dimension(silver, spec), store.path("gold", name), version=0)
@@ -206,11 +236,18 @@ def upsert_batch(spark: SparkSession, store: Store, batch: DataFrame, batch_id:
     batch = batch.select(*SILVER_COLUMNS).persist()
     try:
         state_root = store.path("gold", "fact_state")
-        state = read_current(spark, state_root)
-        touched = batch.where(F.col("ride_id").isNotNull()).select("ride_id").distinct()
-        candidates = state.join(touched, "ride_id", "left_semi").unionByName(batch)
-        merged = _fact_state(candidates).unionByName(state.join(touched, "ride_id", "left_anti"))
-        publish(merged, state_root, version=version)
+        # Months of this table are replaced in place: drop any cached listing.
+        spark.catalog.refreshByPath(state_root)
+        state = spark.read.parquet(state_root)
+        rows = batch.where(F.col("ride_id").isNotNull()).withColumn("_month", _month())
+        touched = rows.select("ride_id").distinct()
+        # Months holding the batch's rides now, and months they land in.
+        held = state.select("ride_id", "_month").join(touched, "ride_id", "left_semi").select("_month")
+        months = [r["_month"] for r in held.union(rows.select("_month")).distinct().collect()]
+        if months:
+            candidates = state.where(F.col("_month").isin(months)).drop("_month").unionByName(
+                rows.drop("_month"))
+            _write_state(_fact_state(candidates).withColumn("_month", _month()), state_root)
 
         silver = _silver_all(spark, store)
         for name, spec in DIMENSIONS.items():
@@ -233,12 +270,6 @@ def upsert_gold(spark: SparkSession, store: Store) -> None:
     (stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, store, df, bid))
      .option("checkpointLocation", store.checkpoint("gold")).trigger(availableNow=True)
      .start().awaitTermination())
-    state_root, fact_root = store.path("gold", "fact_state"), store.path("gold", "fact_rides")
-    v = current_version(spark, state_root)
-    if current_version(spark, fact_root) != v:
-        state = spark.read.parquet(f"{state_root}/v={v}").withColumn("ride_event_ts", ride_event_ts())
-        fact = fact_columns(state)
-        publish(fact, fact_root, version=v, cluster_by=FACT_CLUSTERING)
 
 
 def table_counts(spark: SparkSession, store: Store) -> DataFrame:
@@ -254,7 +285,7 @@ def table_counts(spark: SparkSession, store: Store) -> DataFrame:
         "staging": spark.read.parquet(store.path("staging", "history")).unionByName(
             spark.read.parquet(store.path("staging", "live"))),
         "silver": _silver_all(spark, store),
-        "fact_rides": current("fact_rides"),
+        "fact_rides": read_fact(spark, store),
         **{name: current(name) for name in DIMENSIONS},
         **{name: spark.read.parquet(store.path("gold", name)) for name in LOOKUP_DIMS},
         "dim_date": spark.read.parquet(store.path("gold", "dim_date")),
@@ -277,6 +308,8 @@ def refresh(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
     """Read a stored table by name (current version for versioned gold tables)."""
     store = Store(store_dir)
+    if name == "fact_rides":
+        return read_fact(spark, store)
     versioned = read_current(spark, store.path("gold", name))
     if versioned is not None:
         return versioned
