@@ -1,0 +1,46 @@
+"""Connected groups of a graph by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridestar.llm.tables import saved
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """Groups of linked nodes: ``(a, b)`` in, ``(node, head)`` out.
+
+    ``head`` is one node of the group, the same for all its members; nodes
+    without a link to another node are not returned. Every round each node
+    follows the neighbour with the smallest hash (or stays, if its own is
+    smaller) and the links are rewritten to the nodes followed. Hashes change
+    with the round, so even a long chain shrinks by a constant share per round
+    and the loop ends when no link is left; there is no limit on rounds. Each
+    round saves its two small tables, and no node or link reaches the driver.
+    """
+    links = saved(_distinct(links.select("a", "b")))
+    rounds = []
+    while not links.isEmpty():
+        rank = F.xxhash64(F.col("b"), F.lit(len(rounds)))
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        own = links.select(F.explode(F.array("a", "b")).alias("a")).withColumn("b", F.col("a"))
+        follow = saved(both.union(own).groupBy(F.col("a").alias("node"))
+                       .agg(F.min(F.struct(rank.alias("rank"), "b"))["b"].alias("head")))
+        rounds.append(follow)
+        to_a, to_b = (follow.select(F.col("node").alias(c), F.col("head").alias(f"{c}_head")) for c in "ab")
+        links = saved(_distinct(links.join(to_a, "a").join(to_b, "b")
+                                .select(F.col("a_head").alias("a"), F.col("b_head").alias("b"))))
+    if not rounds:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("head"))
+    heads = rounds.pop()
+    while rounds:
+        last = heads.select(F.col("node").alias("head"), F.col("head").alias("last"))
+        heads = rounds.pop().join(last, "head", "left").select("node", F.coalesce("last", "head").alias("head"))
+        heads = saved(heads) if rounds else heads
+    return heads
+
+
+def _distinct(links: DataFrame) -> DataFrame:
+    return (links.where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
