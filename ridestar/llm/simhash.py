@@ -44,15 +44,17 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``(id, print)`` per row; ``print`` is the fingerprint as a signed long."""
+    """``(id, print, text_hash)`` per row; ``print`` is the fingerprint as a signed long."""
 
     def mapped(batches):
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], names=["id", "print"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)],
+                                             names=["id", "print", "text_hash"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(mapped, "id long, print long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                       F.xxhash64(text_col).alias("text_hash"))
+    return rows.mapInArrow(mapped, "id long, print long, text_hash long")
 
 
 def _masks(blocks: int, max_bits: int) -> list[int]:
@@ -92,9 +94,10 @@ def close_prints(prints: DataFrame, max_bits: int = 2, crowded: int = 256) -> Da
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Fingerprint and group of every document: ``(doc_id, fingerprint, component_id)``.
+    """Fingerprint and group of every document: ``(doc_id, fingerprint, component_id, text_hash)``.
 
-    One row per input row, repeated rows included. ``component_id`` is the
+    One row per input row, repeated rows included; ``text_hash``, the text's
+    XXH64, tells rows with the same id apart. ``component_id`` is the
     smallest id reachable over links of at most ``max_bits`` differing bits,
     the row's own included; null ids are passed over, and a group with null
     ids alone has a null component. Texts that are null, empty or white space
@@ -108,7 +111,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     least = saved(grouped.groupBy("head").agg(F.min("least").alias("component_id")))
     found = saved(grouped.join(least, "head").select("print", "component_id"))
     return rows.join(found, "print").select(
-        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id",
+        "text_hash")
 
 
 def near_duplicate_table(spark: SparkSession, source_dir: str) -> DataFrame:
