@@ -29,13 +29,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Of rows that share that id, one stays; documents without an id stay if
-    their group has no other.
+    Among several rows with that id the text's hash decides. Documents without
+    an id stay, one for each fingerprint, if their group has no id at all.
     """
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first.withColumnRenamed("doc_id", "first_id"), F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    group = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
+    first = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy(group.alias("group")).agg(F.min(F.struct("doc_id", "text_hash")).alias("first")))
+    keys = first.select(F.xxhash64("first.doc_id", "first.text_hash").alias("key"))
+    keyed = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("key"), F.struct("*").alias("doc"))
+    # Rows that are equal in id and text meet in one partition already, so this adds no shuffle.
+    return keyed.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
