@@ -17,6 +17,8 @@ from typing import Any
 from tokenizers import Tokenizer
 
 CUT = re.compile(r" (?=\S)")
+# A Latin word and the marks after it, which are always pre-tokens of their own.
+MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]+)")
 #: Pieces that a worker remembers, and the longest of them in characters.
 REMEMBERED, LONGEST = 1_000_000, 64
 
@@ -35,7 +37,7 @@ def read_vocabulary(path: str) -> bytes:
 class WordCache(dict):
     """Encoded pieces, each without the space before it.
 
-    ``value`` turns a piece's ids into what is kept. Pieces in ``known`` are
+    ``value`` turns a piece's ids into what is kept, which can be added up. Pieces in ``known`` are
     looked up first; others are encoded on first use. When REMEMBERED pieces
     are held, they are forgotten and the cache starts anew from ``known``.
     """
@@ -43,9 +45,21 @@ class WordCache(dict):
     def __init__(self, tokenizer: Tokenizer, value: Callable[[list[int]], Any], known: dict[str, Any] | None = None):
         super().__init__(known or {})
         self.tokenizer, self.value, self.known = tokenizer, value, known or {}
+        self.marks: dict[str, Any] = {}
+
+    def _encoded(self, text: str) -> Any:
+        if text not in self.marks:
+            found = self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            if text[0] == " " or len(text) > 3:
+                return found
+            self.marks[text] = found
+        return self.marks[text]
 
     def __missing__(self, piece: str) -> Any:
-        found = self.value(self.tokenizer.encode(" " + piece, add_special_tokens=False).ids)
+        if marked := MARKED.fullmatch(piece):
+            found = self[marked[1]] + self._encoded(marked[2])
+        else:
+            found = self._encoded(" " + piece)
         if len(piece) <= LONGEST:
             self[piece] = found
         return found
