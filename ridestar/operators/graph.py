@@ -20,7 +20,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
 
     A node without out-weight spreads its rank evenly over all nodes. Ranks
     sum to 1. Iterates until the L1 change over ``check_every`` steps falls
-    under ``tol`` or ``max_iter`` steps ran.
+    under ``tol``; raises if ``max_iter`` steps don't get there.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -52,30 +52,48 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                 F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
             prev = ranks
             if delta is not None and delta < tol:
-                break
-    return ranks
+                return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {max_iter} steps")
 
 
-def connected_components(links: DataFrame, max_iter: int = 100) -> DataFrame:
-    """Components of a bipartite graph ``(member, hub)``; returns ``(member, component)``.
+def connected_groups(links: DataFrame) -> DataFrame:
+    """Groups of linked nodes: ``(a, b)`` in, ``(node, head)`` out.
 
-    ``component`` is the smallest member of the component. Labels flow
-    member -> hub (min) -> member (min) until no label changes. A hub with
-    many members is reduced by partial aggregation before the shuffle.
+    ``head`` is one node of the group, the same for all its members; nodes
+    without a link to another node are not returned. Every round each node
+    follows the neighbour with the smallest hash (or stays, if its own is
+    smaller) and the links are rewritten to the nodes followed. Hashes change
+    with the round, so even a long chain shrinks by a constant share per round
+    and the loop ends when no link is left; there is no limit on rounds. Each
+    round saves its two small tables, and no node or link reaches the driver.
     """
-    spark = links.sparkSession
-    checkpoint_root(spark)
-    links = links.distinct().checkpoint(eager=True)
-    labels = links.select("member").distinct().withColumn("label", F.col("member"))
-    for _ in range(max_iter):
-        hub_label = links.join(labels, "member").groupBy("hub").agg(F.min("label").alias("hl"))
-        offered = links.join(hub_label, "hub").groupBy("member").agg(F.min("hl").alias("offer"))
-        new = labels.join(offered, "member", "left").select(
-            "member", F.least("label", F.coalesce("offer", F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    return labels.select("member", F.col("label").alias("component"))
+    links = _saved(_distinct(links.select("a", "b")))
+    rounds = []
+    while not links.isEmpty():
+        rank = F.xxhash64(F.col("b"), F.lit(len(rounds)))
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        own = links.select(F.explode(F.array("a", "b")).alias("a")).withColumn("b", F.col("a"))
+        follow = _saved(both.union(own).groupBy(F.col("a").alias("node"))
+                       .agg(F.min(F.struct(rank.alias("rank"), "b"))["b"].alias("head")))
+        rounds.append(follow)
+        to_a, to_b = (follow.select(F.col("node").alias(c), F.col("head").alias(f"{c}_head")) for c in "ab")
+        links = _saved(_distinct(links.join(to_a, "a").join(to_b, "b")
+                                .select(F.col("a_head").alias("a"), F.col("b_head").alias("b"))))
+    if not rounds:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("head"))
+    heads = rounds.pop()
+    while rounds:
+        last = heads.select(F.col("node").alias("head"), F.col("head").alias("last"))
+        heads = rounds.pop().join(last, "head", "left").select("node", F.coalesce("last", "head").alias("head"))
+        heads = _saved(heads) if rounds else heads
+    return heads
+
+
+def _distinct(links: DataFrame) -> DataFrame:
+    return (links.where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+
+def _saved(rows: DataFrame) -> DataFrame:
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint(eager=True)

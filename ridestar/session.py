@@ -71,16 +71,3 @@ def table_path(source_dir: str, name: str) -> str:
         if not os.path.exists(f"{local}/{name}.parquet") and os.path.exists(f"{local}/{name}.json"):
             return json_path
     return parquet
-
-
-def spread(df):
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Large inputs arrive as many files and row groups and are left alone (no
-    shuffle); a small input stored as one row group would otherwise be
-    decoded by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from ridestar.functions.rides import ride_event_ts, utc_date
 from ridestar.operators.history import scd2_history
 from ridestar.operators.latest import arrival_order, row_fingerprint
-from ridestar.operators.layout import current_version, path_exists, publish, read_current
+from ridestar.operators.layout import committed_versions, current_version, path_exists, publish, read_current
 from ridestar.plans.bronze import (
     apply_bronze_rules,
     history_as_observations,
@@ -128,10 +128,8 @@ def _labels(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
 
 
 def _silver_all(spark: SparkSession, store: Store) -> DataFrame:
-    parts = [spark.read.parquet(store.path("silver", "history"))]
-    if path_exists(spark, store.path("silver", "live", "_spark_metadata")):
-        parts.append(spark.read.parquet(store.path("silver", "live")))
-    return reduce(DataFrame.unionByName, parts).select(*SILVER_COLUMNS)
+    history = spark.read.parquet(store.path("silver", "history")).select(*SILVER_COLUMNS)
+    return history.unionByName(_read_live(spark, store.path("silver", "live"), history.schema))
 
 
 def _dim_observations(silver: DataFrame, spec) -> DataFrame:
@@ -156,26 +154,54 @@ def _month() -> F.Column:
     return F.coalesce(F.date_format(utc_date("booking_timestamp"), "yyyy-MM"), F.lit("none"))
 
 
-def _write_state(rows: DataFrame, root: str, replace_all: bool = False) -> None:
-    """Write state rows by month, replacing only the months present in ``rows``.
+def _write_state(rows: DataFrame, root: str, version: int, months: list[str]) -> None:
+    """Write the state rows of ``months`` as one version of the ride state.
 
-    ``replace_all`` writes the whole table instead; that write leaves the
-    root ``_SUCCESS`` marker by which later runs know the table exists.
-    Within the write, rows are range-partitioned and sorted by booking date
-    and pickup city, so each file covers a narrow date range.
+    ``rows`` holds all rides of these months; a month without rows is recorded
+    all the same, so that readers no longer take its older rows. The list of
+    months is written first: a version counts only once its rows are complete.
+    Rows are range-partitioned and sorted by booking date and pickup city, so
+    each file covers a narrow date range.
     """
+    spark = rows.sparkSession
+    (spark.createDataFrame([(m,) for m in months], "month string").coalesce(1)
+     .write.mode("overwrite").parquet(f"{root}/months/v={version}"))
     order = [F.col("_month"), utc_date("booking_timestamp"), F.col("pickup_city_id")]
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-     .partitionBy("_month").parquet(root))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("_month").parquet(f"{root}/v={version}"))
+
+
+def _read_state(spark: SparkSession, store: "Store", before: int | None = None) -> DataFrame:
+    """The ride state with its ``_month``: each month from the newest version that has it.
+
+    With ``before``, only older versions count; a batch that is replayed then
+    sees what it saw the first time.
+    """
+    root = store.path("gold", "fact_state")
+    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
+    schema = spark.read.parquet(store.path("silver", "history")).select(*SILVER_COLUMNS).schema.add("_month", "string")
+    newest = {}
+    if versions:
+        listed = spark.read.option("basePath", f"{root}/months").parquet(*[f"{root}/months/v={v}" for v in versions])
+        newest = {r["month"]: r["v"] for r in listed.groupBy("month").agg(F.max("v").alias("v")).collect()}
+    paths = [path for month, v in newest.items() if path_exists(spark, path := f"{root}/v={v}/_month={month}")]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
 
 
 def read_fact(spark: SparkSession, store: "Store") -> DataFrame:
     """The ride fact: fact columns of the stored state."""
-    spark.catalog.refreshByPath(store.path("gold", "fact_state"))
-    state = spark.read.parquet(store.path("gold", "fact_state")).drop("_month")
-    return fact_columns(state.withColumn("ride_event_ts", ride_event_ts()))
+    return fact_columns(_read_state(spark, store).drop("_month").withColumn("ride_event_ts", ride_event_ts()))
+
+
+def _read_live(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that a stream appends to; empty before its first rows."""
+    if not path_exists(spark, f"{path}/_spark_metadata"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 # ------------------------------------------------------------ steps
@@ -223,8 +249,10 @@ def bootstrap_gold(spark: SparkSession, store: Store) -> None:
     """Version 0 of the fact state and history dimensions, from the history alone."""
     silver = spark.read.parquet(store.path("silver", "history"))
     state_root = store.path("gold", "fact_state")
-    if not path_exists(spark, state_root + "/_SUCCESS"):
-        _write_state(_fact_state(silver).withColumn("_month", _month()), state_root, replace_all=True)
+    if current_version(spark, state_root) is None:
+        state = _fact_state(silver).withColumn("_month", _month())
+        months = [r["_month"] for r in silver.select(_month().alias("_month")).distinct().collect()]
+        _write_state(state, state_root, 0, months)
     for name, spec in DIMENSIONS.items():
         if current_version(spark, store.path("gold", name)) is None:
             publish(_build_dimension(silver, spec), store.path("gold", name), version=0)
@@ -235,10 +263,7 @@ def upsert_batch(spark: SparkSession, store: Store, batch: DataFrame, batch_id:
     version = batch_id + 1
     batch = batch.select(*SILVER_COLUMNS).persist()
     try:
-        state_root = store.path("gold", "fact_state")
-        # Months of this table are replaced in place: drop any cached listing.
-        spark.catalog.refreshByPath(state_root)
-        state = spark.read.parquet(state_root)
+        state = _read_state(spark, store, before=version)
         rows = batch.where(F.col("ride_id").isNotNull()).withColumn("_month", _month())
         touched = rows.select("ride_id").distinct()
         # Months holding the batch's rides now, and months they land in.
@@ -247,7 +272,8 @@ def upsert_batch(spark: SparkSession, store: Store, batch: DataFrame, batch_id:
         if months:
             candidates = state.where(F.col("_month").isin(months)).drop("_month").unionByName(
                 rows.drop("_month"))
-            _write_state(_fact_state(candidates).withColumn("_month", _month()), state_root)
+            _write_state(_fact_state(candidates).withColumn("_month", _month()),
+                         store.path("gold", "fact_state"), version, months)
 
         silver = _silver_all(spark, store)
         for name, spec in DIMENSIONS.items():
@@ -255,7 +281,7 @@ def upsert_batch(spark: SparkSession, store: Store, batch: DataFrame, batch_id:
             root = store.path("gold", name)
             keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
             rebuilt = _build_dimension(silver.join(keys, key, "left_semi"), spec)
-            kept = read_current(spark, root).join(keys, key, "left_anti")
+            kept = read_current(spark, root, before=version).join(keys, key, "left_anti")
             publish(kept.unionByName(rebuilt), root, version=version)
     finally:
         batch.unpersist()
@@ -281,9 +307,9 @@ def table_counts(spark: SparkSession, store: Store) -> DataFrame:
     tables = {
         "bronze_lookups": lookups,
         "bronze_history": spark.read.parquet(store.path("bronze", "history")),
-        "bronze_live": spark.read.parquet(store.path("bronze", "live")),
+        "bronze_live": _read_live(spark, store.path("bronze", "live"), _live_schema(spark)),
         "staging": spark.read.parquet(store.path("staging", "history")).unionByName(
-            spark.read.parquet(store.path("staging", "live"))),
+            _read_live(spark, store.path("staging", "live"), _staging_schema(spark))),
         "silver": _silver_all(spark, store),
         "fact_rides": read_fact(spark, store),
         **{name: current(name) for name in DIMENSIONS},

@@ -12,7 +12,7 @@ from ridestar.plans.gold import (
     fact_rides_upsert,
 )
 from ridestar.plans.silver import silver_rides_enrich
-from ridestar.streaming.refresh import RefreshConfig, read_table, refresh
+from ridestar.streaming.refresh import RefreshConfig, Store, read_table, refresh, upsert_batch
 
 
 def _rows(df):
@@ -24,7 +24,7 @@ def _same(a, b):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_split_topic_restart_and_replay_equal_batch(spark, data_dir, scratch_dir):
+def test_split_topic_and_restart_equal_batch(spark, data_dir, scratch_dir):
     src = os.path.join(data_dir, "sf0.001")
     topic = pq.read_table(os.path.join(src, "ride_stream.parquet"))
     # Deliver the topic in three files, in offset order per partition, the
@@ -57,3 +57,35 @@ def test_split_topic_restart_and_replay_equal_batch(spark, data_dir, scratch_dir
     assert again == counts
     open_versions = read_table(spark, store, "dim_driver").where(F.col("__END_AT").isNull())
     assert open_versions.groupBy("driver_id").count().where("count > 1").count() == 0
+
+
+def test_empty_topic_month_change_and_replay(spark, data_dir, scratch_dir):
+    topic, store = os.path.join(scratch_dir, "topic"), os.path.join(scratch_dir, "store")
+    os.makedirs(topic)
+    cfg = RefreshConfig(source_dir=os.path.join(data_dir, "sf0.001"), store_dir=store, topic=topic)
+    counts = {r["table_name"]: r["rows"] for r in refresh(spark, cfg).collect()}
+    assert counts["bronze_live"] == 0 and counts["fact_rides"] > 0
+
+    # A made-up ride, alone in its booking month, that is then booked for the next month.
+    ride = spark.read.parquet(os.path.join(store, "silver", "history")).where("driver_id IS NOT NULL").limit(1)
+    before = read_table(spark, store, "fact_rides").count()
+
+    def booked(day):
+        return ride.withColumns({"ride_id": F.lit("moved"), "booking_timestamp": F.lit(f"{day} 10:00:00").cast("timestamp"),
+                                 "pickup_timestamp": F.lit(None).cast("timestamp"),
+                                 "dropoff_timestamp": F.lit(None).cast("timestamp")})
+
+    def stored():
+        fact = read_table(spark, store, "fact_rides")
+        assert fact.count() == before + 1
+        return [str(r["booking_date"]) for r in fact.where("ride_id = 'moved'").collect()], {
+            name: _rows(read_table(spark, store, name).select(F.to_json(F.struct("*")).alias("row")))
+            for name in ("dim_driver", "dim_passenger", "dim_vehicle")}
+
+    upsert_batch(spark, Store(store), booked("2030-01-05"), 0)
+    assert stored()[0] == ["2030-01-05"]
+    upsert_batch(spark, Store(store), booked("2030-02-05"), 1)
+    first = stored()
+    assert first[0] == ["2030-02-05"]
+    upsert_batch(spark, Store(store), booked("2030-02-05"), 1)
+    assert stored() == first
