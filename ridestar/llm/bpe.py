@@ -12,6 +12,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from functools import lru_cache
 from typing import Any
 
 from tokenizers import Tokenizer
@@ -20,7 +21,7 @@ CUT = re.compile(r" (?=\S)")
 # A Latin word and the marks after it, which are always pre-tokens of their own.
 MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]+)")
 #: Pieces that a worker remembers, and the longest of them in characters.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 
 
 def default_tokenizer(file_name: str) -> str:
@@ -94,3 +95,9 @@ class BpeEncoder:
             self.words.update(self.words.known)
         first, *rest = CUT.split(text)
         return [self._whole(first), *map(self.words.__getitem__, rest)] if first else list(map(self.words.__getitem__, rest))
+
+
+@lru_cache(maxsize=2)
+def worker_encoder(vocabulary: bytes, value: Callable[[list[int]], Any]) -> BpeEncoder:
+    """An encoder that a worker process keeps from task to task, with the words it has seen."""
+    return BpeEncoder(vocabulary, value)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -173,6 +174,12 @@ class Pieces:
         return b"".join(parts).decode(errors="replace").replace(SPACE, " ")[1:]
 
 
+@lru_cache(maxsize=1)
+def worker_pieces(model: bytes) -> Pieces:
+    """A vocabulary that a worker process keeps from task to task, with the words it has seen."""
+    return Pieces(model)
+
+
 def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", name: str = "piece_ids") -> DataFrame:
     """The same rows with the piece ids of ``text_col`` as an array of integers.
 
@@ -183,7 +190,7 @@ def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", name:
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces(model.value)
+        pieces = worker_pieces(model.value)
         for texts in batches:
             ids = [pieces.encode(t.as_py()) for t in texts]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -198,7 +205,7 @@ def decode_ids(rows: DataFrame, model_path: str, ids_col: str = "piece_ids", nam
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces(model.value)
+        pieces = worker_pieces(model.value)
         for arrays in batches:
             yield pa.array([pieces.decode(a.values.to_numpy()) if a.is_valid else "" for a in arrays], pa.string())
 

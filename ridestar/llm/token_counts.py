@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridestar.llm.bpe import LONGEST, BpeEncoder, default_tokenizer, read_vocabulary
+from ridestar.llm.bpe import LONGEST, default_tokenizer, read_vocabulary, worker_encoder
 from ridestar.llm.tables import read_table
 
 
@@ -41,7 +41,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", n
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = BpeEncoder(shared.value[0], len, shared.value[1])
+        encoder = worker_encoder(shared.value[0], len)
+        if not encoder.words.known:
+            encoder.words.known = shared.value[1]
+            encoder.words.update(shared.value[1])
         for texts in batches:
             yield pd.Series([sum(encoder.parts(t)) if t else 0 for t in texts], dtype="int64")
 

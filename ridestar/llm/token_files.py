@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridestar.llm.bpe import BpeEncoder, default_tokenizer, read_vocabulary
+from ridestar.llm.bpe import default_tokenizer, read_vocabulary, worker_encoder
 from ridestar.llm.tables import read_table, saved
 from ridestar.session import fresh_dir
 
@@ -65,6 +65,14 @@ def _mapped(folder: str, name: str, dtype: np.dtype) -> np.ndarray:
         return np.frombuffer(source.read_buffer(), dtype)
 
 
+def short_ids(ids: list[int]) -> bytes:
+    return np.array(ids, "<u2").tobytes()
+
+
+def long_ids(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 def id_width(tokenizer_path: str) -> int:
     """Bytes that the largest id of a vocabulary needs: 2 or 4."""
     return 2 if Tokenizer.from_buffer(read_vocabulary(tokenizer_path)).get_vocab_size() <= 1 << 16 else 4
@@ -87,7 +95,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     end = np.array([end_id], dtype).tobytes()
 
     def stored(batches):
-        encoder = BpeEncoder(shared.value, lambda ids: np.array(ids, dtype).tobytes())
+        encoder = worker_encoder(shared.value, short_ids if width == 2 else long_ids)
         part, keys, lengths = TaskContext.get().partitionId(), [], []
 
         def chunks():
