@@ -15,6 +15,8 @@ piece at each position passes that test.
 
 from __future__ import annotations
 
+import gc
+import math
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -29,7 +31,10 @@ from ridestar.llm.bpe import LONGEST, REMEMBERED, default_tokenizer, read_vocabu
 from ridestar.llm.tables import read_table
 
 SPACE = "▁"
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]")
+# Spaces with what follows them, and the same with Latin letters apart from everything else.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+LATIN_CHUNK = re.compile(f"{SPACE}*{LATIN.pattern}+|{SPACE}*[^{SPACE}{LATIN.pattern[1:-1]}]+|{SPACE}+")
 
 
 class Pieces:
@@ -62,61 +67,115 @@ class Pieces:
         # No piece joins other neighbours than these, so what stands on either side of them is encoded alone.
         self.joined = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
         self.by_word = not any(pair[1] == SPACE != pair[0] for pair in self.joined)
-        self.follows: dict[tuple[str, str], bool] = {}
+        latin_alone = not any(bool(LATIN.match(a)) != bool(LATIN.match(b)) for a, b in self.joined if SPACE not in (a, b))
+        self.chunk = LATIN_CHUNK if latin_alone else CHUNK
+        # Longest piece that ends in three characters; others have two at most.
+        self.reach: dict[str, int] = {}
+        for p in self.ids:
+            self.reach[p[-3:]] = max(len(p), self.reach.get(p[-3:], 2))
+        # For each piece, whether it may follow another, as far as known.
+        self.follows: dict[str, dict[str, bool]] = {p: {} for p in self.ids}
+        self.tested = 0
+        self.halves = {p: self.last_merge(p) for p in self.ids if len(p) > 1} if self.merging else {}
+        # Pieces made by merges of falling scores.
+        self.falling = {p for p in self.ids if len(p) == 1}
+        for p in sorted(self.halves, key=len):
+            if all(h in self.falling and (len(h) == 1 or self.scores[p] < self.scores[h]) for h in self.halves[p] or ("",)):
+                self.falling.add(p)
         self.words: dict[str, bytes] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text after merging neighbours by priority, leftmost first."""
+    def merges(self, text: str) -> Iterator[list[str]]:
+        """Parts of a short text as neighbours are merged by priority, leftmost first; at the end, its pieces."""
         parts = list(text)
-        while True:
-            pairs = [(-self.scores[p], i) for i, p in enumerate(map("".join, zip(parts, parts[1:]))) if p in self.scores]
-            if not pairs:
-                return parts
+        yield parts
+        while pairs := [(-self.scores[p], i) for i, p in enumerate(map("".join, zip(parts, parts[1:]))) if p in self.scores]:
             i = min(pairs)[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            parts = [*parts[:i], parts[i] + parts[i + 1], *parts[i + 2:]]
+            yield parts
+
+    def last_merge(self, piece: str) -> tuple[str, str] | None:
+        """The two parts that merging makes a piece of; none if it never makes the piece."""
+        states = list(self.merges(piece))
+        return tuple(states[-2]) if states[-1] == [piece] else None
 
     def may_follow(self, last: str, piece: str) -> bool:
         """Whether merging keeps both pieces; for an empty ``last``, whether it makes ``piece`` at all."""
-        if len(self.follows) >= REMEMBERED:
-            self.follows.clear()
-        kept = self.follows[last, piece] = self.merged(last + piece) == [p for p in (last, piece) if p]
+        self.tested += 1
+        if self.tested % REMEMBERED == 0:
+            for known in self.follows.values():
+                known.clear()
+        if not last:
+            kept = len(piece) == 1 or self.halves[piece] is not None
+        elif piece in self.falling and (last in self.falling or last not in self.ids):
+            kept = not self._meet(last, piece)
+        else:
+            *_, parts = self.merges(last + piece)
+            kept = parts == [last, piece]
+        self.follows[piece][last] = kept
         return kept
 
+    def _meet(self, left: str, right: str) -> bool:
+        """Whether merging joins parts of two neighbouring pieces before both are whole.
+
+        The merges that made the pieces are undone, latest first. At each step
+        the parts at the boundary would have joined if their union scores above
+        the merges that took either of them; of equal merges the left one is first.
+        """
+        scores, halves = self.scores, self.halves
+        took_left = took_right = -math.inf
+        while True:
+            joint = scores.get(left + right)
+            if joint is not None and joint > took_left and joint >= took_right:
+                return True
+            if len(left) == len(right) == 1:
+                return False
+            if len(right) == 1 or len(left) > 1 and scores[left] < scores[right]:
+                took_left, left = scores[left], halves[left][1]
+            else:
+                took_right, right = scores[right], halves[right][0]
+
     def search(self, text: str) -> Iterator[str]:
         """Pieces of the best segmentation, each as soon as it is settled."""
         start, totals, lasts = 0, [0.0], [""]  # total and last piece of the text up to start + i
-        step = self._merged_step if self.merging else self._scored_step
-        for end in range(1, len(text) + 1):
-            first = max(start, end - self.longest)
-            total, last = step(text, first, end, totals[first - start:], lasts[first - start:])
-            totals.append(total)
-            lasts.append(last)
-            if len(lasts) > 4 * self.longest:
-                settled = self._settled(lasts)
-                yield from self._path(lasts, settled)
-                del totals[:settled], lasts[:settled]
-                start += settled
-        yield from self._path(lasts, len(lasts) - 1)
-
-    def _scored_step(self, text: str, first: int, end: int, totals: list[float], lasts: list[str]) -> tuple[float, str]:
-        best = None
-        for begin, total in enumerate(totals, first):
-            piece = text[begin:end]
-            if piece in self.scores or end - begin == 1:
-                total += self.scores.get(piece, self.least)
-                if best is None or total > best[0]:
-                    best = total, piece
-        return best
-
-    def _merged_step(self, text: str, first: int, end: int, totals: list[float], lasts: list[str]) -> tuple[float, str]:
-        scores, follows = self.scores, self.follows
-        for begin, last in enumerate(lasts, first):
-            piece = text[begin:end]
-            if piece in scores or end - begin == 1:
-                known = follows.get((last, piece))
-                if known or known is None and self.may_follow(last, piece):
-                    return 0.0, piece
-        raise ValueError("the vocabulary's merges don't give every prefix a segmentation")
+        extend = self._extend_merged if self.merging else self._extend_scored
+        while (at := start + len(lasts)) <= len(text):
+            stop = min(len(text), at + 3 * self.longest)
+            extend(text, start, range(at, stop + 1), totals, lasts)
+            settled = self._settled(lasts) if stop < len(text) else len(lasts) - 1
+            yield from self._path(lasts, settled)
+            del totals[:settled], lasts[:settled]
+            start += settled
+
+    def _extend_scored(self, text: str, start: int, ends: range, totals: list[float], lasts: list[str]) -> None:
+        for end in ends:
+            best = None
+            for begin in range(max(start, end - self.reach.get(text[max(0, end - 3):end], 2)), end):
+                piece = text[begin:end]
+                if piece in self.scores or end - begin == 1:
+                    total = totals[begin - start] + self.scores.get(piece, self.least)
+                    if best is None or total > best[0]:
+                        best = total, piece
+            totals.append(best[0])
+            lasts.append(best[1])
+
+    def _extend_merged(self, text: str, start: int, ends: range, totals: list[float], lasts: list[str]) -> None:
+        follows, reach = self.follows, self.reach
+        for end in ends:
+            begin = end - reach.get(text[end - 3:end] if end > 2 else text[:end], 2)
+            if begin < start:
+                begin = start
+            while begin < end:
+                piece = text[begin:end]
+                if piece in follows:
+                    last = lasts[begin - start]
+                    kept = follows[piece].get(last)
+                    if kept or kept is None and self.may_follow(last, piece):
+                        break
+                begin += 1
+            else:
+                if piece in follows:
+                    raise ValueError("the vocabulary's merges don't give every prefix a segmentation")
+            lasts.append(piece)
 
     @staticmethod
     def _path(lasts: list[str], at: int) -> list[str]:
@@ -164,7 +223,7 @@ class Pieces:
         if len(self.words) >= REMEMBERED:
             self.words.clear()
         text = SPACE + text.replace(" ", SPACE)
-        words = CHUNK.findall(text) if self.by_word else [text]
+        words = self.chunk.findall(text) if self.by_word else [text]
         known = self.words.get
         return np.frombuffer(b"".join([known(w) or self._known(w, self._word) for w in words]), np.int32)
 
@@ -177,7 +236,9 @@ class Pieces:
 @lru_cache(maxsize=1)
 def worker_pieces(model: bytes) -> Pieces:
     """A vocabulary that a worker process keeps from task to task, with the words it has seen."""
-    return Pieces(model)
+    pieces = Pieces(model)
+    gc.freeze()  # its tables stay, so garbage collections needn't search them
+    return pieces
 
 
 def encode_texts(docs: DataFrame, model_path: str, text_col: str = "text", name: str = "piece_ids") -> DataFrame:
