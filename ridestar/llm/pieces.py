@@ -19,7 +19,7 @@ import gc
 import math
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,7 @@ class Pieces:
         self.scores = {p.piece: p.score for _, p in usual}
         self.unknown = self.kinds.index(kinds.UNKNOWN)
         self.byte_ids = [i for i, k in enumerate(self.kinds) if k == kinds.BYTE]
-        self.byte_of = {i: bytes([int(self.texts[i][3:5], 16)]) for i in self.byte_ids}
+        self.strings = [bytes([int(p[3:5], 16)]) if k == kinds.BYTE else p.encode() for p, k in zip(self.texts, self.kinds)]
         self.longest = max(map(len, self.ids), default=1)
         self.least = min(self.scores.values(), default=0.0) - 10
         # No piece joins other neighbours than these, so what stands on either side of them is encoded alone.
@@ -76,14 +76,22 @@ class Pieces:
         # For each piece, whether it may follow another, as far as known.
         self.follows: dict[str, dict[str, bool]] = {p: {} for p in self.ids}
         self.tested = 0
-        self.halves = {p: self.last_merge(p) for p in self.ids if len(p) > 1} if self.merging else {}
-        # Pieces made by merges of falling scores.
-        self.falling = {p for p in self.ids if len(p) == 1}
-        for p in sorted(self.halves, key=len):
-            if all(h in self.falling and (len(h) == 1 or self.scores[p] < self.scores[h]) for h in self.halves[p] or ("",)):
-                self.falling.add(p)
         self.words: dict[str, bytes] = {}
 
+    @cached_property
+    def halves(self) -> dict[str, tuple[str, str] | None]:
+        """For each longer piece, the two parts that merging makes it of."""
+        return {p: self.last_merge(p) for p in self.ids if len(p) > 1}
+
+    @cached_property
+    def falling(self) -> set[str]:
+        """Pieces made by merges of falling scores."""
+        found = {p for p in self.ids if len(p) == 1}
+        for p in sorted(self.halves, key=len):
+            if all(h in found and (len(h) == 1 or self.scores[p] < self.scores[h]) for h in self.halves[p] or ("",)):
+                found.add(p)
+        return found
+
     def merges(self, text: str) -> Iterator[list[str]]:
         """Parts of a short text as neighbours are merged by priority, leftmost first; at the end, its pieces."""
         parts = list(text)
@@ -229,8 +237,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that gives these ids; other pieces' ids are passed over."""
-        parts = [self.byte_of.get(i) or self.texts[i].encode() for i in ids.tolist()]
-        return b"".join(parts).decode(errors="replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.strings.__getitem__, ids.tolist())).decode(errors="replace").replace(SPACE, " ")[1:]
 
 
 @lru_cache(maxsize=1)
