@@ -82,6 +82,14 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*[f.name for f in TOPIC_SCHEMA.fields])
 
 
+# Payloads are plain JSON: double quotes only, no NaN as a number, times in ISO-8601 with a zone.
+JSON_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX",
+}
+
+
 def payload_text(value: Column) -> Column:
     """The payload as text, NULL when it is not valid UTF-8."""
     text = value.cast("string")
@@ -98,7 +106,7 @@ def decode_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     renamed ``kafka_timestamp``. With ``keep_payload`` the raw ``key`` and
     ``value`` follow, for audits of repeated deliveries.
     """
-    ride = F.from_json(payload_text(F.col("value")), RIDE_SCHEMA)
+    ride = F.from_json(payload_text(F.col("value")), RIDE_SCHEMA, JSON_OPTIONS)
     envelope = F.struct(
         F.col("key").cast("string").alias("event_key"),
         ride.alias("_ride"),
@@ -137,8 +145,8 @@ def payload_problems(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("value").isNull().alias("_empty"),
-        F.json_object_keys(text).isNull().alias("_not_object"),
-        F.from_json(text, RIDE_SCHEMA).alias("_ride"),
+        F.from_json(text, "map<string,string>", JSON_OPTIONS).isNull().alias("_not_object"),
+        F.from_json(text, RIDE_SCHEMA, JSON_OPTIONS).alias("_ride"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"),
         text.alias("_text"),
     ).select("*", F.json_tuple("_text", *names).alias(*[f"_raw_{n}" for n in names]))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from ridestar.plans.bronze import malformed_payload_quarantine
 from ridestar.schema import RIDE_FIELDS
+from ridestar.sources.stream import decode_events, payload_problems
 
 KINDS = {n: type(t).__name__ for n, t in RIDE_FIELDS}
 
@@ -57,3 +58,25 @@ def test_quarantine_matches_python(spark, data_dir):
            for r in malformed_payload_quarantine(spark, src).collect()}
     assert got == want
     assert {p for p, _ in want.values()} >= {"empty", "not_json", "bad_fields"}
+
+
+def test_loose_payloads_are_not_accepted(spark):
+    # Payloads made up for the test, each with what is wrong with it.
+    payloads = [
+        (b'{"ride_id": "a", "booking_timestamp": "2025-04-01T10:00:00Z"}', None, []),
+        (b'{"ride_id": "a", "booking_timestamp": "2025-04-01T10:00:00.123456Z"}', None, []),
+        (b'{"ride_id": "a", "booking_timestamp": "2025-04-01T12:00:00+02:00"}', None, []),
+        (b'{"ride_id": "a", "booking_timestamp": "2025-04-01T10:00:00"}', "bad_fields", ["booking_timestamp"]),
+        (b'{"ride_id": "a", "total_fare": "NaN"}', "bad_fields", ["total_fare"]),
+        (b"{'ride_id': 'a'}", "not_json", []),
+        (b'["a"]', "not_json", []),
+        (b'"a"', "not_json", []),
+        (b"{}", "no_ride_id", []),
+    ]
+    rows = [(None, value, "t", 0, i, datetime(2025, 4, 1)) for i, (value, _, _) in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    found = {r["offset"]: (r["problem"], r["bad_fields"]) for r in payload_problems(messages).collect()}
+    assert found == {i: (problem, fields) for i, (_, problem, fields) in enumerate(payloads)}
+    rides = {r["offset"]: r for r in decode_events(messages).collect()}
+    assert [i for i, r in rides.items() if r["booking_timestamp"]] == [0, 1, 2]
+    assert [i for i, r in rides.items() if r["ride_id"]] == [0, 1, 2, 3, 4]
