@@ -2,8 +2,8 @@
 
 Menus, notices and footers stand in many documents of one host. Lines are
 normalised and hashed, the distinct documents that hold each are counted per
-host, and lines above the limit are taken out; a document of which too little
-is left is rejected. Everything here is DataFrame expressions.
+host, and lines in too large a share of them are taken out; a document of which
+too little is left is rejected. Everything here is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -69,44 +69,57 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.lower(line), r"[0-9\s]+", " ")))
 
 
-def frequent_lines(docs: DataFrame, max_docs: int) -> DataFrame:
-    """``(host, text_hash, lines, n_removed)`` of texts with lines that over ``max_docs`` documents of their host hold.
+def frequent_lines(docs: DataFrame, max_docs: int, max_share: float, near_copy: float = 0.75) -> DataFrame:
+    """``(host, text_hash, lines)`` of texts with frequent lines; ``lines`` are the hashes of these.
 
-    ``docs`` has columns ``host``, ``text_hash`` and ``text``. ``lines`` are the
-    hashes of the lines to remove, ``n_removed`` the words in them.
+    ``docs`` has columns ``host``, ``text_hash`` and ``text``. A line is common
+    if more distinct texts of its host hold it than ``max_docs`` and than
+    ``max_share`` of them all. Near copies of a text make each other's lines
+    common, so a common line is frequent only if as many texts hold it of which
+    no more than ``near_copy`` of the words are in common lines.
     """
     line = F.col("line")
     held = saved(docs.select("host", "text_hash", F.explode(F.split("text", "\n")).alias("line"))
                  .select("host", "text_hash", line_hash(line).alias("line"), F.size(words_of(line)).alias("words"))
                  .where(F.col("words") > 0)
-                 .groupBy("host", "line", "text_hash").agg(F.max("words").alias("words"), F.count(F.lit(1)).alias("times")))
-    above = saved(held.groupBy("host", "line").count().where(F.col("count") > max_docs).select("host", "line"))
-    return (held.join(above, ["host", "line"]).groupBy("host", "text_hash")
-            .agg(F.collect_list("line").alias("lines"), F.sum(F.col("words") * F.col("times")).alias("n_removed")))
-
-
-def remove_frequent_lines(docs: DataFrame, max_docs: int = 20, host_col: str = "source", text_col: str = "text",
-                          clean: str = "clean_text", removed: str = "n_removed") -> DataFrame:
+                 .groupBy("host", "line", "text_hash").agg(F.sum("words").alias("words")))
+    texts = saved(held.groupBy("host", "text_hash").agg(F.sum("words").alias("n_words")))
+    limits = saved(texts.groupBy("host").agg(F.greatest(F.lit(float(max_docs)), max_share * F.count(F.lit(1))).alias("limit")))
+    repeated = saved(held.groupBy("host", "line").count().where(F.col("count") > max_docs))
+    common = saved(repeated.join(limits, "host").where(F.col("count") > F.col("limit")).select("host", "line", "limit"))
+    inside = saved(held.join(common, ["host", "line"]).groupBy("host", "text_hash").agg(
+        F.collect_list(F.struct("line", "limit")).alias("lines"), F.sum("words").alias("n_common")))
+    own = inside.join(texts, ["host", "text_hash"]).where(F.col("n_common") <= near_copy * F.col("n_words"))
+    frequent = saved(own.select("host", F.inline("lines")).groupBy("host", "line", "limit").count()
+                     .where(F.col("count") > F.col("limit")).select("host", "line"))
+    return (inside.select("host", "text_hash", F.explode("lines.line").alias("line")).join(frequent, ["host", "line"])
+            .groupBy("host", "text_hash").agg(F.collect_list("line").alias("lines")))
+
+
+def remove_frequent_lines(docs: DataFrame, max_docs: int = 5, host_col: str = "source", text_col: str = "text",
+                          clean: str = "clean_text", removed: str = "n_removed", max_share: float = 0.05) -> DataFrame:
     """The same rows with ``clean``, the text without frequent lines, and ``removed``, the words taken out.
 
-    A line is frequent if over ``max_docs`` distinct texts of its host have it,
-    regardless of case, digits and spacing. Copies of a text count as one
-    document, so being copied doesn't make a text's own lines frequent. Null
+    A line is frequent if over ``max_share`` of its host's distinct texts have
+    it, and over ``max_docs`` of them, regardless of case, digits and spacing.
+    Neither copies nor near copies of a text make its own lines frequent. Null
     hosts are one host; a null text is empty. Other columns stay; those called
     ``clean`` or ``removed`` are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keys = F.struct(F.xxhash64(host_col).alias("host"), F.xxhash64(text).alias("text_hash"))
     rows = docs.drop(clean, removed).select(F.struct("*").alias("row"), keys.alias("key"), text.alias("text"))
-    found = saved(frequent_lines(rows.select("key.*", "text"), max_docs)).select(
-        F.struct("host", "text_hash").alias("key"), "lines", "n_removed")
-    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("lines", line_hash(line)))
+    found = saved(frequent_lines(rows.select("key.*", "text"), max_docs, max_share)).select(
+        F.struct("host", "text_hash").alias("key"), "lines")
+    lines, none = F.split("text", "\n"), F.col("lines").isNull()
+    left = F.filter(lines, lambda line: ~F.array_contains("lines", line_hash(line)))
+    taken = F.filter(lines, lambda line: F.array_contains("lines", line_hash(line)))
     return rows.join(found, "key", "left").select(
-        "row.*", F.when(F.col("lines").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias(clean),
-        F.coalesce("n_removed", F.lit(0)).cast("long").alias(removed))
+        "row.*", F.when(none, F.col("text")).otherwise(F.array_join(left, "\n")).alias(clean),
+        F.when(none, 0).otherwise(F.size(words_of(F.array_join(taken, "\n")))).cast("long").alias(removed))
 
 
-def line_rule_table(spark: SparkSession, source_dir: str, max_docs: int = 20, least_words: int = 20,
+def line_rule_table(spark: SparkSession, source_dir: str, max_docs: int = 5, least_words: int = 20,
                     most_removed: float = 0.5) -> DataFrame:
     """Text counts of every document and whether the rules keep it.
 

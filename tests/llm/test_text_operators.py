@@ -109,6 +109,21 @@ def test_frequent_lines_go_and_copies_do_not_count(spark, none):
     assert line_rules.remove_frequent_lines(none).count() == 0
 
 
+@pytest.mark.parametrize("size", [200, 1000])
+def test_frequent_lines_are_the_same_at_any_size(spark, size):
+    notice, rare = "all rights reserved by the owner", "see the other page"
+    body = [prose(1000 + i, 30) for i in range(size)]
+    rows = [(i, "\n".join([notice] * (i % 10 == 0) + [rare] * (i % 40 == 1) + [t]), "en", "a", "x") for i, t in enumerate(body)]
+    lines = [prose(90 + k, 12) for k in range(8)]
+    near = ["\n".join(lines[:i % 8] + [prose(5000 + i, 12)] + lines[i % 8 + 1:]) for i in range(size // 4)]
+    rows += [(size + i, t, "en", "a", "x") for i, t in enumerate(near)] + [rows[0]] * 5
+    got = line_rules.remove_frequent_lines(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        noticed = r.doc_id < size and r.doc_id % 10 == 0
+        assert (r.n_removed, r.clean_text) == ((6, body[r.doc_id]) if noticed else (0, r.text))
+
+
 def test_personal_data_open_and_in_disguise(docs, none, spark):
     # Made-up addresses and numbers.
     cases = {
