@@ -29,13 +29,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest id.
 
-    Among several rows with that id the text's hash decides. Documents without
-    an id stay, one for each fingerprint, if their group has no id at all.
+    Among several rows with that id the text's hash decides, as it does in a
+    group without any id. Groups that share an id stay apart.
     """
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    group = F.coalesce(F.col("component_id").cast("string"), F.col("fingerprint"))
-    first = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy(group.alias("group")).agg(F.min(F.struct("doc_id", "text_hash")).alias("first")))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    first = groups.groupBy("head").agg(F.min(order).alias("first"))
     keys = first.select(F.xxhash64("first.doc_id", "first.text_hash").alias("key"))
     keyed = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("key"), F.struct("*").alias("doc"))
     # Rows that are equal in id and text meet in one partition already, so this adds no shuffle.

@@ -94,13 +94,14 @@ def close_prints(prints: DataFrame, max_bits: int = 2, crowded: int = 256) -> Da
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """Fingerprint and group of every document: ``(doc_id, fingerprint, component_id, text_hash)``.
+    """Fingerprint and group of every document: ``(doc_id, fingerprint, component_id, text_hash, head)``.
 
     One row per input row, repeated rows included; ``text_hash``, the text's
     XXH64, tells rows with the same id apart. ``component_id`` is the
     smallest id reachable over links of at most ``max_bits`` differing bits,
     the row's own included; null ids are passed over, and a group with null
-    ids alone has a null component. Texts that are null, empty or white space
+    ids alone has a null component. ``head``, a fingerprint of the group as a
+    signed long, tells groups apart even if they share ids. Texts that are null, empty or white space
     have fingerprint zero and link like any other. Other columns are ignored.
     """
     rows = saved(fingerprints(docs, id_col, text_col, shingle))
@@ -109,12 +110,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = saved(prints.join(heads.withColumnRenamed("node", "print"), "print", "left")
                     .withColumn("head", F.coalesce("head", "print")))
     least = saved(grouped.groupBy("head").agg(F.min("least").alias("component_id")))
-    found = saved(grouped.join(least, "head").select("print", "component_id"))
+    found = saved(grouped.join(least, "head").select("print", "component_id", "head"))
     return rows.join(found, "print").select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id",
-        "text_hash")
+        "text_hash", "head")
 
 
 def near_duplicate_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 3-word shingles, at most 2 differing bits."""
-    return near_duplicates(read_table(spark, source_dir, "documents"), shingle=3, max_bits=2)
+    return near_duplicates(read_table(spark, source_dir, "documents"), shingle=3, max_bits=2).drop("head")

@@ -13,6 +13,7 @@ import xxhash
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ridestar.llm import (chat, decontamination, line_rules, personal_data, pieces, quality_model, sharding, simhash,
                           token_counts, token_files)
 from ridestar.llm.bpe import default_tokenizer, read_vocabulary
@@ -66,6 +67,14 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_groups_that_share_an_id_keep_one_text_each(spark):
+    a, b, c = (prose(i, 300) for i in (31, 32, 33))
+    rows = [(0, a), (5, a + " end"), (0, b), (6, b), (None, c), (None, c + " end"), (None, a)]
+    docs = spark.createDataFrame([(i, t, "en", "h", "x") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), r.text.removesuffix(" end")) for r in kept) == sorted([("0", a), ("0", b), ("None", c)])
+
+
 @pytest.mark.parametrize("crowded", [1, 256])
 def test_close_prints_lose_no_pair(spark, crowded):
     pick = random.Random(5)
