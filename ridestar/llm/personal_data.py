@@ -108,7 +108,7 @@ def plain_form(text: str) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
 
 
 def disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Spans that only the plain form shows; none overlaps a span in ``plain``."""
+    """Spans that only the plain form shows in full; none lies inside a span in ``plain``."""
     if not HINT.search(text):
         return []
     clear, original = plain_form(text)
@@ -120,7 +120,7 @@ def disguised(text: str, plain: list[Span]) -> list[Span]:
     found = []
     for kind, start, end in personal_data(clear):
         a, b = original(start, end)
-        if longest[bisect_right(starts, b - 1)] <= a:
+        if longest[bisect_right(starts, a)] < b:
             found.append((kind, a, b))
     return found
 

@@ -154,6 +154,17 @@ def test_personal_data_open_and_in_disguise(docs, none, spark):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+@pytest.mark.parametrize("text, address", [
+    # Made-up addresses with Cyrillic letters.
+    ("to jоhn@example.com now", "jоhn@example.com"), ("to john@mail.exаmple.com now", "john@mail.exаmple.com"),
+])
+def test_partly_disguised_data_is_masked_whole(text, address):
+    base = personal_data.personal_data(text)
+    found = personal_data.disguised(text, base)
+    assert base and [text[a:b] for _, a, b in found] == [address]
+    assert personal_data.masked(text, base + found) == "to [email] now"
+
+
 def test_shards_are_even_and_reproducible(spark, docs, none):
     for n in (1, 2, 5, 97, 1000):
         assert sorted(sharding.permuted(np.arange(n), n, 3)) == list(range(n))
