@@ -69,18 +69,34 @@ LOOK_ALIKES |= {c: plain for first, last in ((0xFF01, 0xFF5E), (0x1D400, 0x1D7FF
                 for c in range(first, last + 1) if len(plain := unicodedata.normalize("NFKC", chr(c))) == 1 and plain.isascii()}
 SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
            "seven": "7", "eight": "8", "nine": "9"}
-DIGIT = rf"(?:{'|'.join(SPELLED)}|[0-9])"
+SPELLED_DIGIT = rf"(?:{'|'.join(SPELLED)})"
+# A digit by itself, not one of a number with dots.
+DIGIT = rf"(?:{SPELLED_DIGIT}|(?<![.\d])[0-9](?!\.?\d))"
 BRACKETS = r"\s?[\[({{<]\s?{}\s?[\])}}>]\s?"
 AT, DOT = BRACKETS.format("(?:at|@)"), BRACKETS.format(r"(?:dot|\.)")
 LABEL = "[a-z0-9-]+"
-# Ends of addresses that tell "name at host dot com" from plain prose.
-ENDS = "(?:com|org|net|edu|gov|info|biz|io|co|uk|de|fr|es|nl|eu|ca|au|ch)"
+# Ends of addresses that tell "name at host dot com" from plain prose: common ones, then those of countries.
+ENDS = """com org net edu gov mil int info biz name pro aero asia cat coop jobs mobi museum post tel travel arpa
+academy agency ai app art blog center cloud club company design dev digital email expert finance fun games global group
+guru health host icu life link live ltd media network news one online page photos shop site solutions space store studio
+systems team tech today tools top vip website wiki work world xyz zone
+ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz ca cc cd cf cg
+ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi
+gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky
+kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl
+no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn so sr
+ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za
+zm zw"""
+END = rf"(?:{'|'.join(sorted(set(ENDS.split())))}|xn--[a-z0-9-]+)"
+# "Look at the dot in the middle" has no address, although .in is an end.
+PROSE = r"(?:the|a|an|this|that|each|every|any|another|my|your|his|her|its|our|their) dot (?!(?:com|org|net)\b)"
 DISGUISE = re.compile(
-    rf"(?P<none>[­​-‍⁠﻿])|(?P<at>{AT}|(?<=[a-z0-9]) at (?={LABEL}(?:(?: dot |{DOT}){LABEL})*(?: dot |{DOT}){ENDS}\b))"
-    rf"|(?P<dot>{DOT}|(?<=[a-z0-9]) dot (?={LABEL}))"
-    rf"|(?P<plus>\bplus )(?={DIGIT}\b)|(?P<digits>\b{DIGIT}(?:[ -]{DIGIT}){{3,}}\b)", re.IGNORECASE)
+    rf"(?P<none>[\xad​-‍⁠﻿])|(?P<at>{AT}|(?<=[a-z0-9]) at (?!{PROSE})(?={LABEL}(?:(?: dot |{DOT}){LABEL})*(?: dot |{DOT}){END}\b))"
+    rf"|(?P<dot>{DOT}|(?<=[a-z0-9]) dot (?={LABEL}))|(?P<plus>\bplus )(?={SPELLED_DIGIT}\b|[0-9])"
+    rf"|(?P<digits>\b{DIGIT}(?:[ -]{DIGIT}){{3,}}\b|\b(?:{DIGIT}[ -]){{0,2}}{SPELLED_DIGIT}(?:[ -]{DIGIT}){{0,2}}\b)", re.IGNORECASE)
 #: Texts without any of these are in plain form already.
-HINT = re.compile(r"[^\x00-\xac\xae-ɏ]|\xad|dot|[\[({<]\s?[.@a]|(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)[ -](?:zero|oh|one|two|three|four|five|six|seven|eight|nine|\d)\b", re.IGNORECASE)
+HINT = re.compile(rf"[^\x00-\xac\xae-ɏ]|\xad|dot|[\[({{<]\s?[.@a]|\bplus [0-9]|\b{SPELLED_DIGIT}[ .-](?:{SPELLED_DIGIT}\b|[0-9])"
+                  rf"|[0-9][ .-]{SPELLED_DIGIT}\b", re.IGNORECASE)
 SIGNS = {"none": "", "at": "@", "dot": ".", "plus": "+"}
 
 

@@ -154,6 +154,26 @@ def test_personal_data_open_and_in_disguise(docs, none, spark):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+@pytest.mark.parametrize("kind, value", [
+    # Made-up addresses and numbers.
+    ("ip", "one nine two dot one six eight dot one dot one"), ("ip", "10 dot zero dot 0 dot two five"),
+    ("phone", "+1 555 one two three 4567"), ("phone", "plus 1 555 123 4567"), ("phone", "+1 555 one 23 4567"),
+    ("email", "jo at mail dot it"), ("email", "jo at mail dot com dot pl"), ("email", "jo at example dot jp"),
+])
+def test_spelled_numbers_and_all_endings_are_found(kind, value):
+    text = f"see {value}, please"
+    base = personal_data.personal_data(text)
+    assert [(k, text[a:b]) for k, a, b in personal_data.disguised(text, base)] == [(kind, value)]
+
+
+@pytest.mark.parametrize("text", [
+    "look at the dot in the middle", "one or two of three", "host 10.0.0.1 one of 5", "host 10.0.0.1 5 times, oh 7",
+    "one 10.0.0.1 and two-one@example.com", "chapter 1 2 three, version 1.2 one",
+])
+def test_prose_near_numbers_adds_nothing(text):
+    assert personal_data.disguised(text, personal_data.personal_data(text)) == []
+
+
 @pytest.mark.parametrize("text, address", [
     # Made-up addresses with Cyrillic letters.
     ("to jоhn@example.com now", "jоhn@example.com"), ("to john@mail.exаmple.com now", "john@mail.exаmple.com"),
