@@ -142,21 +142,23 @@ def format_conversations(records: DataFrame, id_col: str = "conv_id", order_col:
 def read_turns(formatted: Column, loss: Column) -> Column:
     """Turns ``(role, text, trained)`` of a formatted conversation.
 
-    ``trained`` is the text that the turn's entry in ``loss`` covers, null
-    without one.
+    ``trained`` is the text between the positions of the turn's entry in
+    ``loss``, null without one.
     """
     marked = F.filter(F.split(formatted, r"<\|im_start\|>"), lambda part, i: i > 0)
     tail = len(END) + 1
 
-    def turn(part: Column, span: Column) -> Column:
+    def turn(part: Column, span: Column, wide: Column) -> Column:
         role = F.substring_index(part, "\n", 1)
-        size = span["end"] - span["start"]
+        cut = F.substr(wide, (4 * span["start"] + 1).cast("int"), (4 * (span["end"] - span["start"])).cast("int"))
         return F.struct(
             unescaped_role(role).alias("role"),
             unescaped(F.substr(part, F.length(role) + 2, F.length(part) - F.length(role) - 1 - tail)).alias("text"),
-            unescaped(F.substr(part, (F.length(part) - tail - size + 1).cast("int"), size.cast("int"))).alias("trained"))
+            unescaped(F.decode(cut, "UTF-32")).alias("trained"))
 
-    return F.zip_with(marked, loss, turn)
+    # Four bytes for each character: any position is reached without counting from the start.
+    return F.get(F.transform(F.array(F.encode(formatted, "UTF-32")), lambda wide: F.zip_with(
+        marked, loss, lambda part, span: turn(part, span, wide))), 0)
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

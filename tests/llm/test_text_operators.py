@@ -287,3 +287,14 @@ def test_chat_layouts_become_the_same_turns(spark):
     assert (got[5].loss_chars, got[5].loss_sha256) == (len(text), hashlib.sha256(text.encode()).hexdigest())
     assert got[6].n_turns == 0 and got[None].n_turns == 0 and got[7].turns_sha256 == digest(("", ""))
     assert {r.conv_id: r.n_unknown for r in rows.collect()} == {1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 2, 7: 0, None: 1}
+
+
+def test_trained_text_is_read_at_the_positions_of_the_mask(spark):
+    # Made-up chat turns.
+    rows = [(1, 0, '{"prompt": "hé 😀", "response": "yes 漢😀 sir"}'), (1, 1, '{"prompt": "so", "response": "no"}')]
+    made = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, record string"))
+    moved = made.withColumn("loss", chat.F.transform("loss", lambda x: chat.F.when(x.isNotNull(), chat.F.struct(
+        (x["start"] + 1).alias("start"), (x["end"] + 1).alias("end")))))
+    read = [[t.trained for t in df.select(chat.read_turns(chat.F.col("formatted"), chat.F.col("loss")).alias("t")).first().t]
+            for df in (made, moved)]
+    assert read == [[None, "yes 漢😀 sir", None, "no"], [None, "es 漢😀 sir<", None, "o<"]]
