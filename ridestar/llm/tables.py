@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridestar.session import checkpoint_root
+from ridestar.session import checkpoint_root, fresh_dir
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,10 @@ def saved(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written once as a compressed table in the shared folder; readers take only the columns they need."""
+    path = fresh_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
