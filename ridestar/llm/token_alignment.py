@@ -11,6 +11,8 @@ tokens into groups, and all tokens of a group are linked with each other.
 from __future__ import annotations
 
 import hashlib
+from array import array
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -26,9 +28,11 @@ from ridestar.llm.bpe import LONGEST, BpeEncoder, default_tokenizer, read_vocabu
 from ridestar.llm.tables import read_table, stored
 
 #: Bytes of id tuples and alignments that a worker remembers.
-REMEMBERED_BYTES = 100_000_000
+REMEMBERED_BYTES = 200_000_000
 #: Commonest pairs whose counts every worker gets; 16 bytes each.
 COMMON_PAIRS = 500_000
+#: Links of a group that are listed one by one.
+MOST_PAIRS = 1_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -60,20 +64,36 @@ class Window(NamedTuple):
     times: bytes
 
 
-def align(a: list[int], b: list[int], ends_a: list[int], ends_b: list[int]) -> Window:
-    """Align two id sequences over the same bytes; ``ends`` are the tokens' ends."""
-    groups, pairs, times = [], [], []
-    i = j = 0
-    for end in sorted(set(ends_a) & set(ends_b)):
-        k, m = ends_a.index(end, i) + 1, ends_b.index(end, j) + 1
-        groups.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-        # Repeated ids are counted, so a long group takes no more than its different pairs.
-        (left, n), (right, o) = np.unique(a[i:k], return_counts=True), np.unique(b[j:m], return_counts=True)
-        pairs.append(((left[:, None] << 32) + right).ravel())
-        times.append((n[:, None] * o).ravel())
-        i, j = k, m
-    return Window(";".join(groups), len(groups), np.concatenate(pairs).astype(np.int64).tobytes(),
-                  np.concatenate(times).astype(np.int64).tobytes())
+def linked(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+    """All pairs of two groups' ids as ``a << 32 | b``, and how often each counts."""
+    if len(a) == len(b) == 1:
+        return [a[0] << 32 | b[0]], [1]
+    if len(a) * len(b) <= MOST_PAIRS:
+        return [x << 32 | y for x in a for y in b], [1] * (len(a) * len(b))
+    # Repeated ids are counted first, so a long group takes no more than its different pairs.
+    (a, n), (b, o) = ((list(c), list(c.values())) for c in (Counter(a), Counter(b)))
+    return [x << 32 | y for x in a for y in b], [i * k for i in n for k in o]
+
+
+def align(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> Window:
+    """Align two id sequences over the same bytes; ``lengths`` are the tokens' bytes."""
+    groups, pairs, times = [], array("q"), array("q")
+    i = j = k = m = ahead = 0  # ahead: bytes by which a is ahead of b
+    while k < len(a) or m < len(b):
+        if ahead <= 0:
+            ahead += lengths_a[k]
+            k += 1
+        else:
+            ahead -= lengths_b[m]
+            m += 1
+        if not ahead:
+            own_a, own_b = a[i:k], b[j:m]
+            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}" if k - i + m - j > 2 else f"{a[i]}|{b[j]}")
+            found, n = linked(own_a, own_b)
+            pairs.extend(found)
+            times.extend(n)
+            i, j = k, m
+    return Window(";".join(groups), len(groups), pairs.tobytes(), times.tobytes())
 
 
 class Aligned(NamedTuple):
@@ -94,6 +114,10 @@ def id_bytes(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 
 
+def parts(values: bytes, cuts: list[int]) -> list[bytes]:
+    return [values[i:k] for i, k in zip([0, *cuts], [*cuts, len(values)])]
+
+
 class Aligner:
     """Aligns texts between a byte-level vocabulary and a piece vocabulary."""
 
@@ -105,18 +129,19 @@ class Aligner:
         self.sides = []
         for strings in (byte_level_strings(self.encoder.tokenizer), piece_strings(self.pieces)):
             self.sides.append((strings, np.array([len(s) for s in strings]), np.array([s[:1] == b" " for s in strings])))
+        self.lengths = [side[1].tolist() for side in self.sides]
         self.known: dict[tuple[bytes, bytes], Window] = {}
         self.held = 0
 
     def _window(self, key: tuple[bytes, bytes]) -> Window:
-        a, b = (np.frombuffer(k, np.int32) for k in key)
-        found = align(a.tolist(), b.tolist(), *(np.cumsum(side[1][ids]).tolist() for side, ids in zip(self.sides, (a, b))))
+        a, b = (array("i", ids).tolist() for ids in key)
+        found = align(a, b, *([lengths[i] for i in ids] for lengths, ids in zip(self.lengths, (a, b))))
         if len(a) + len(b) <= LONGEST:
             if self.held > REMEMBERED_BYTES:
                 self.known.clear()
                 self.held = 0
             self.known[key] = found
-            self.held += 600 + sum(map(len, key)) + len(found.groups) + 2 * len(found.pairs)
+            self.held += 400 + sum(map(len, key)) + len(found.groups) + 2 * len(found.pairs)
         return found
 
     def aligned(self, text: str | None) -> Aligned:
@@ -133,8 +158,7 @@ class Aligner:
             ends.append(np.cumsum(lengths[ids]))
             marked.append(np.flatnonzero(spaced[ids[1:]]))
         _, at_a, at_b = np.intersect1d(ends[0][marked[0]], ends[1][marked[1]], assume_unique=True, return_indices=True)
-        keys = zip(*([ids.tobytes()[i:k] for i, k in zip([0, *cuts], [*cuts, 4 * len(ids)])]
-                     for ids, cuts in ((a, (4 * marked[0][at_a] + 4).tolist()), (b, (4 * marked[1][at_b] + 4).tolist()))))
+        keys = zip(*(parts(ids.tobytes(), (4 * own[at] + 4).tolist()) for ids, own, at in zip((a, b), marked, (at_a, at_b))))
         known = self.known.get
         groups, numbers, pairs, times = zip(*[known(key) or self._window(key) for key in keys])
         different, place = np.unique(np.frombuffer(b"".join(pairs), np.int64), return_inverse=True)
