@@ -16,8 +16,7 @@ def json_field_sql(name: str, kind: str) -> str:
     path = f"'$.{name}'"
     typ = f"json_type(j, {path})"
     if kind == "string":
-        return (f"CASE WHEN {typ} = 'VARCHAR' THEN json_extract_string(j, {path}) "
-                f"WHEN {typ} NOT IN ('NULL') THEN CAST(json_extract(j, {path}) AS VARCHAR) END")
+        return f"CASE WHEN {typ} = 'VARCHAR' THEN json_extract_string(j, {path}) END"
     if kind == "int":
         return (f"CASE WHEN {typ} IN ('BIGINT', 'UBIGINT') "
                 f"THEN TRY_CAST(CAST(json_extract(j, {path}) AS VARCHAR) AS INTEGER) END")

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
 
-from ridestar.schema import RIDE_COLUMNS, RIDE_SCHEMA, TOPIC_SCHEMA
+from ridestar.schema import RIDE_SCHEMA, TOPIC_SCHEMA
 from ridestar.session import table_path
 
 # Rate limit of one micro-batch, in messages.
@@ -82,12 +83,13 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*[f.name for f in TOPIC_SCHEMA.fields])
 
 
-# Payloads are plain JSON: double quotes only, no NaN as a number, times in ISO-8601 with a zone.
-JSON_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX",
-}
+# Payloads are plain JSON: double quotes only, no NaN as a number.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# An ISO-8601 time with a zone; seconds, and any number of their digits, may be missing.
+ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)$"
+# Texts and times are read as they are first, so that numbers and objects in their place can be told apart.
+PAYLOAD_FIELDS = ", ".join(f"{f.name} {f.dataType.simpleString() if isinstance(f.dataType, NumericType) else 'variant'}"
+                           for f in RIDE_SCHEMA.fields)
 
 
 def payload_text(value: Column) -> Column:
@@ -96,6 +98,28 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def payload_fields(value: Column) -> Column:
+    """The fields of a payload, NULL unless it is one JSON object and nothing else.
+
+    The text is read as the first of two elements of an array: anything after
+    the object would break the array or make it longer.
+    """
+    listed = F.concat(F.lit("["), payload_text(value), F.lit(",{}]"))
+    parsed = F.from_json(listed, f"array<struct<{PAYLOAD_FIELDS.replace(' ', ':').replace(',:', ',')}>>", JSON_OPTIONS)
+    return F.get(F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 2), F.lit(0)), F.lit(0))
+
+
+def typed(field: StructField, raw: Column) -> Column:
+    """A payload field as its type; NULL if its JSON value is of another kind."""
+    if isinstance(field.dataType, NumericType):
+        return raw
+    text = F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(raw, "$", "string"))
+    if isinstance(field.dataType, StringType):
+        return text
+    # Spark reads no time without seconds.
+    return F.when(text.rlike(ISO_TIME), F.regexp_replace(text, r"(T\d\d:\d\d)(Z|[+-])", "$1:00$2").try_cast("timestamp"))
+
+
 def decode_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Decode message envelopes into ride rows.
 
@@ -106,10 +130,9 @@ def decode_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     renamed ``kafka_timestamp``. With ``keep_payload`` the raw ``key`` and
     ``value`` follow, for audits of repeated deliveries.
     """
-    ride = F.from_json(payload_text(F.col("value")), RIDE_SCHEMA, JSON_OPTIONS)
     envelope = F.struct(
         F.col("key").cast("string").alias("event_key"),
-        ride.alias("_ride"),
+        payload_fields(F.col("value")).alias("_ride"),
         "topic",
         "partition",
         "offset",
@@ -121,7 +144,7 @@ def decode_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     # filtered field.
     return messages.select(F.inline(F.array(envelope))).select(
         "event_key",
-        *[F.col("_ride")[n].alias(n) for n in RIDE_COLUMNS],
+        *[typed(f, F.col("_ride")[f.name]).alias(f.name) for f in RIDE_SCHEMA.fields],
         "topic",
         "partition",
         "offset",
@@ -138,39 +161,27 @@ def payload_problems(messages: DataFrame) -> DataFrame:
     not decode to its type) and ``no_ride_id``. ``bad_fields`` lists the
     failing field names in ascending order.
     """
-    text = payload_text(F.col("value"))
-    names = sorted(RIDE_COLUMNS)
-    staged = messages.select(
-        "topic",
-        "partition",
-        "offset",
-        F.col("value").isNull().alias("_empty"),
-        F.from_json(text, "map<string,string>", JSON_OPTIONS).isNull().alias("_not_object"),
-        F.from_json(text, RIDE_SCHEMA, JSON_OPTIONS).alias("_ride"),
-        F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"),
-        text.alias("_text"),
-    ).select("*", F.json_tuple("_text", *names).alias(*[f"_raw_{n}" for n in names]))
-    failing = F.array_compact(
-        F.array(
-            *[
-                F.when(F.col(f"_raw_{n}").isNotNull() & F.col("_ride")[n].isNull(), F.lit(n))
-                for n in names
-            ]
-        )
-    )
+    fields = sorted(RIDE_SCHEMA.fields, key=lambda f: f.name)
+    staged = messages.select(F.inline(F.array(F.struct(
+        "topic", "partition", "offset", "value", payload_fields(F.col("value")).alias("_ride"))))).select(
+        "*", F.json_tuple(F.when(F.col("_ride").isNotNull(), payload_text(F.col("value"))),
+                          *[f.name for f in fields]).alias(*[f"_raw_{f.name}" for f in fields]))
+    failing = F.array_compact(F.array(*[
+        F.when(F.col(f"_raw_{f.name}").isNotNull() & typed(f, F.col("_ride")[f.name]).isNull(), F.lit(f.name)) for f in fields]))
+    found = staged.select("topic", "partition", "offset", "value", "_ride", failing.alias("_failing"))
     problem = (
-        F.when(F.col("_empty"), F.lit("empty"))
-        .when(F.col("_not_object"), F.lit("not_json"))
-        .when(F.size(failing) > 0, F.lit("bad_fields"))
-        .when(F.col("_ride")["ride_id"].isNull(), F.lit("no_ride_id"))
+        F.when(F.col("value").isNull(), F.lit("empty"))
+        .when(F.col("_ride").isNull(), F.lit("not_json"))
+        .when(F.size("_failing") > 0, F.lit("bad_fields"))
+        .when(F.schema_of_variant(F.col("_ride")["ride_id"]).isNull() | F.is_variant_null(F.col("_ride")["ride_id"]), F.lit("no_ride_id"))
     )
-    return staged.select(
+    return found.select(
         "topic",
         "partition",
         "offset",
         problem.alias("problem"),
-        F.when(problem == "bad_fields", failing)
+        F.when(problem == "bad_fields", F.col("_failing"))
         .otherwise(F.array().cast("array<string>"))
         .alias("bad_fields"),
-        F.when(~F.col("_empty"), F.col("value_text")).alias("value_text"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("value_text"),
     )

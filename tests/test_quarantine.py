@@ -15,7 +15,7 @@ KINDS = {n: type(t).__name__ for n, t in RIDE_FIELDS}
 
 def _fits(kind, v):
     if kind == "StringType":
-        return True
+        return isinstance(v, str)
     if kind == "IntegerType":
         return isinstance(v, int) and not isinstance(v, bool) and -2**31 <= v < 2**31
     if kind == "DoubleType":
@@ -72,11 +72,22 @@ def test_loose_payloads_are_not_accepted(spark):
         (b'["a"]', "not_json", []),
         (b'"a"', "not_json", []),
         (b"{}", "no_ride_id", []),
+        (b'{"ride_id": null, "rating": 4}', "no_ride_id", []),
+        (b'{"ride_id": "a", "booking_timestamp": "2025-04-01T10:00Z"}', None, []),
+        (b'{"ride_id": "a", "booking_timestamp": "2025-04-01T12:00:00+0200"}', None, []),
+        (b'{"ride_id": "a", "booking_timestamp": "2025-04-01T10:00:00.123456789Z"}', None, []),
+        (b'{"ride_id": "a", "booking_timestamp": 1743501600}', "bad_fields", ["booking_timestamp"]),
+        (b'{"ride_id": 7}', "bad_fields", ["ride_id"]),
+        (b'{"ride_id": {"id": "a"}, "driver_name": [1], "rating": "5"}', "bad_fields", ["driver_name", "rating", "ride_id"]),
+        (b'{"ride_id": "a"} trailing', "not_json", []),
+        (b'{"ride_id": "a"}]', "not_json", []),
+        (b'{"ride_id": "a"}{"ride_id": "b"}', "not_json", []),
+        (b' {"ride_id": "a", "total_fare": 1e1, "other": [{}]} ', None, []),
     ]
     rows = [(None, value, "t", 0, i, datetime(2025, 4, 1)) for i, (value, _, _) in enumerate(payloads)]
     messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
     found = {r["offset"]: (r["problem"], r["bad_fields"]) for r in payload_problems(messages).collect()}
     assert found == {i: (problem, fields) for i, (_, problem, fields) in enumerate(payloads)}
     rides = {r["offset"]: r for r in decode_events(messages).collect()}
-    assert [i for i, r in rides.items() if r["booking_timestamp"]] == [0, 1, 2]
-    assert [i for i, r in rides.items() if r["ride_id"]] == [0, 1, 2, 3, 4]
+    assert [i for i, r in rides.items() if r["booking_timestamp"]] == [0, 1, 2, 10, 11, 12]
+    assert [i for i, r in rides.items() if r["ride_id"]] == [0, 1, 2, 3, 4, 10, 11, 12, 13, 19]
