@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridestar.functions.rides import count_true, ride_event_ts
-from ridestar.operators.change_feed import change_feed
 from ridestar.plans.bronze import (
     apply_bronze_rules,
     bronze_rules,
@@ -31,17 +30,28 @@ from ridestar.sources.stream import decode_events, read_event_log, topic_path
 
 # ------------------------------------------------------------ rule counting
 
-def rule_counts(df: DataFrame, rule: str, layer: str, action: str, condition: Column) -> DataFrame:
-    """One row of passed / failed / unknown counts of a row-level rule.
+def rule_tally(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Passed, failed and unknown rows of every rule per ``refresh_date``, in one pass over ``rows``.
 
     A NULL condition (a NULL operand) is unknown, never passed or failed.
     """
-    return df.agg(
-        count_true(condition).alias("passed"),
-        count_true(~condition).alias("failed"),
-        count_true(condition.isNull()).alias("unknown"),
-    ).select(F.lit(rule).alias("rule"), F.lit(layer).alias("layer"),
-             F.lit(action).alias("action"), "passed", "failed", "unknown")
+    verdicts = F.struct(*[c.alias(name) for name, c in rules.items()])
+    counts = rows.select("refresh_date", verdicts.alias("_v")).groupBy("refresh_date").agg(*[
+        F.struct(F.lit(name).alias("rule"), count_true(F.col("_v")[name]).alias("passed"),
+                 count_true(~F.col("_v")[name]).alias("failed"), count_true(F.col("_v")[name].isNull()).alias("unknown")).alias(name)
+        for name in rules])
+    return counts.select("refresh_date", F.inline(F.array(*rules)))
+
+
+def any_orphan(lookups: dict[str, DataFrame]) -> Column:
+    """Whether a ride has a lookup key that its lookup doesn't list.
+
+    Lookups are small files that don't grow; their ids become constants.
+    """
+    known = {t: [r[0] for r in df.select(F.col(LOOKUPS[t][1]).cast("int")).distinct().collect() if r[0] is not None]
+             for t, df in lookups.items()}
+    return reduce(lambda a, b: a | b, [F.col(key).isNotNull() & ~F.coalesce(F.col(key).isin(known[table]), F.lit(False))
+                                       for key, table, _ in SILVER_LABELS])
 
 
 def lookup_ids(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -69,32 +79,29 @@ def with_orphan_flags(silver: DataFrame, ids: dict[str, DataFrame]) -> DataFrame
     return out
 
 
+RULE_LAYERS = {"ride_id_not_null": ("bronze", "drop"), "total_fare_non_negative": ("bronze", "drop"),
+               "pickup_after_booking": ("silver", "warn"), "lookup_integrity": ("silver", "warn"),
+               "fact_unique_ride": ("gold", "validation")}
+
+
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Passed, failed and unknown counts of every rule of the flow, by layer."""
-    bronze_rows = history_rows(spark, source_dir).select("ride_id", "total_fare").unionByName(
-        decoded_messages(spark, source_dir).select("ride_id", "total_fare"))
+    """Passed, failed and unknown counts of every rule of the flow, by layer; one pass per layer."""
+    whole = F.lit(None).cast("date").alias("refresh_date")
+    bronze_rows = history_rows(spark, source_dir).select("ride_id", "total_fare", whole).unionByName(
+        decoded_messages(spark, source_dir).select("ride_id", "total_fare", whole))
     silver = silver_rides_enrich(spark, source_dir)
-    flagged = with_orphan_flags(silver, lookup_ids(spark, source_dir))
-    any_orphan = reduce(lambda a, b: a | b, [F.col(f"_orphan_{k}") for k, _, _ in SILVER_LABELS])
-    fact = fact_from_silver(silver)
-    rules = bronze_rules()
-    unique = fact.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("ride_id").alias("d")).select(
-        F.lit("fact_unique_ride").alias("rule"), F.lit("gold").alias("layer"),
-        F.lit("validation").alias("action"),
-        F.when(F.col("n") == F.col("d"), 1).otherwise(0).cast("bigint").alias("passed"),
-        F.when(F.col("n") != F.col("d"), 1).otherwise(0).cast("bigint").alias("failed"),
-        F.lit(0).cast("bigint").alias("unknown"),
-    )
-    parts = [
-        rule_counts(bronze_rows, "ride_id_not_null", "bronze", "drop", rules["ride_id_not_null"]),
-        rule_counts(bronze_rows, "total_fare_non_negative", "bronze", "drop",
-                    rules["total_fare_non_negative"]),
-        rule_counts(silver, "pickup_after_booking", "silver", "warn",
-                    F.col("pickup_timestamp") >= F.col("booking_timestamp")),
-        rule_counts(flagged, "lookup_integrity", "silver", "warn", ~any_orphan),
-        unique,
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    orphan = any_orphan({t: read_lookup(spark, source_dir, t) for t in LOOKUPS})
+    unique = uniqueness(fact_from_silver(silver)).select(
+        whole, F.lit("fact_unique_ride").alias("rule"), F.col("passed").cast("bigint").alias("passed"),
+        (~F.col("passed")).cast("bigint").alias("failed"), F.lit(0).cast("bigint").alias("unknown"))
+    none = spark.createDataFrame([(None, rule, 0, 0, 0) for rule in RULE_LAYERS],
+                                 "refresh_date date, rule string, passed long, failed long, unknown long")
+    counts = none.unionByName(rule_tally(bronze_rows, bronze_rules())).unionByName(rule_tally(silver.select("*", whole), {
+        "pickup_after_booking": F.col("pickup_timestamp") >= F.col("booking_timestamp"),
+        "lookup_integrity": ~orphan})).unionByName(unique).groupBy("rule").agg(
+            *[F.sum(c).alias(c) for c in ("passed", "failed", "unknown")])
+    layer, action = (F.create_map(*[F.lit(x) for rule, v in RULE_LAYERS.items() for x in (rule, v[i])]) for i in (0, 1))
+    return counts.select("rule", layer[F.col("rule")].alias("layer"), action[F.col("rule")].alias("action"), "passed", "failed", "unknown")
 
 
 def early_pickups(silver: DataFrame) -> DataFrame:
@@ -133,10 +140,6 @@ def uniqueness(fact: DataFrame) -> DataFrame:
     ).withColumn("passed", (F.col("fact_rows") == F.col("distinct_ride_ids")) & (F.col("null_ride_ids") == 0))
 
 
-def fact_uniqueness_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return uniqueness(fact_from_silver(silver_rides_enrich(spark, source_dir)))
-
-
 # ------------------------------------------------------------ deliveries
 
 def delivery_audit(messages: DataFrame, history: DataFrame) -> DataFrame:
@@ -285,18 +288,6 @@ def shared_phone_passengers(spark: SparkSession, source_dir: str) -> DataFrame:
     return shared_phones(silver_rides_enrich(spark, source_dir))
 
 
-def fact_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Changes the live topic made to the fact after the history backfill.
-
-    The fact as of the backfill (history observations only) is compared with
-    the fact over everything, as two versions of the same table.
-    """
-    silver = silver_rides_enrich(spark, source_dir)
-    before = fact_from_silver(silver.where(F.col("source") == "history"))
-    after = fact_from_silver(silver)
-    return change_feed(before, after, "ride_id")
-
-
 # ------------------------------------------------------------ reference SQL
 # DuckDB over the source tables, session time zone UTC.
 

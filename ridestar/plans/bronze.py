@@ -31,6 +31,11 @@ def passes_bronze(rules: dict[str, Column] | None = None) -> Column:
     return reduce(lambda a, b: a & b, conds)
 
 
+def failed_rules() -> Column:
+    """Names of the bronze rules that a row fails, as an array."""
+    return F.array_compact(F.array(*[F.when(~c, F.lit(name)) for name, c in bronze_rules().items()]))
+
+
 def apply_bronze_rules(df: DataFrame) -> DataFrame:
     return df.where(passes_bronze())
 

@@ -29,7 +29,6 @@ from ridestar.schema import (
     VEHICLE_DIM,
 )
 from ridestar.plans.sql_builders import half_up as _half_up, silver_ctes as _silver_ctes
-from ridestar.session import fresh_dir
 from ridestar.sources.lookups import lookup_labels, read_lookup
 
 # Calendar bounds of the date dimension.
@@ -43,16 +42,20 @@ def fact_order() -> list:
     return [F.col("ride_event_ts").desc()] + arrival_order() + [F.col("_fp").desc()]
 
 
+# What orders a stored fact row against later observations of its ride.
+ARRIVAL_COLUMNS = ["source", "kafka_timestamp", "partition", "offset", "_fp"]
+
+
 def latest_observations(silver: DataFrame) -> DataFrame:
-    """One silver row per ride id: the one with the greatest event time."""
+    """One silver row per ride id, the one with the greatest event time, and its hash ``_fp``."""
     keyed = silver.withColumn("ride_event_ts", ride_event_ts()).where(
         F.col("ride_id").isNotNull() & F.col("ride_event_ts").isNotNull()
     ).withColumn("_fp", row_fingerprint(SILVER_COLUMNS))
-    return latest_per_key(keyed, ["ride_id"], fact_order()).drop("_fp")
+    return latest_per_key(keyed, ["ride_id"], fact_order())
 
 
-def fact_columns(latest: DataFrame, extra: bool = False) -> DataFrame:
-    """Derive the fact's columns from winning silver rows."""
+def fact_columns(latest: DataFrame, also: list[str] | None = None) -> DataFrame:
+    """Derive the fact's columns from winning silver rows; ``also`` names columns to keep beside them."""
     booking_date = utc_date("booking_timestamp")
     out = latest.withColumns(
         {
@@ -70,12 +73,12 @@ def fact_columns(latest: DataFrame, extra: bool = False) -> DataFrame:
             "is_cancelled": is_cancelled("ride_status"),
         }
     )
-    return out.select(*FACT_COLUMNS, *(FACT_EXTRA_COLUMNS if extra else []))
+    return out.select(*FACT_COLUMNS, *(also or []))
 
 
-def fact_from_silver(silver: DataFrame, extra: bool = False) -> DataFrame:
+def fact_from_silver(silver: DataFrame, also: list[str] | None = None) -> DataFrame:
     """The ride fact: latest state of every ride, from silver observations."""
-    return fact_columns(latest_observations(silver), extra=extra)
+    return fact_columns(latest_observations(silver), also)
 
 
 def fact_rides_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,16 +107,9 @@ def recluster(spark: SparkSession, table_root: str, files: int | None = None) ->
     return spark.read.parquet(f"{table_root}/v={version}")
 
 
-def fact_recluster(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the fact, then rewrite it in the clustered layout; return the result."""
-    root = fresh_dir(spark, "fact_rides")
-    publish(fact_rides_upsert(spark, source_dir), root)
-    return recluster(spark, root)
-
-
 def fact_with_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact plus the winning observation's pickup and dropoff zone codes."""
-    return fact_from_silver(silver_rides_enrich(spark, source_dir), extra=True)
+    return fact_from_silver(silver_rides_enrich(spark, source_dir), FACT_EXTRA_COLUMNS)
 
 
 # ---------------------------------------------------------------- dimensions

@@ -125,6 +125,9 @@ FACT_COLUMNS: list[str] = [
 # Silver columns the fact does not store but some reports read (zone codes).
 FACT_EXTRA_COLUMNS: list[str] = ["pickup_location_id", "dropoff_location_id"]
 
+# Ride states that reports ask for by id.
+STATUS_REQUESTED, STATUS_ACCEPTED, STATUS_NO_DRIVER = 1, 2, 10
+
 # History dimensions: key, tracked columns, untracked columns.
 DRIVER_DIM = ("driver_id", ["driver_name", "driver_phone", "driver_license"], ["driver_rating"])
 PASSENGER_DIM = ("passenger_id", ["passenger_name", "passenger_email", "passenger_phone"], [])

@@ -2,61 +2,69 @@
 
 Layout under ``store_dir``::
 
+    incoming                 new messages of captured files, until they are ingested
+    landed/v=N               captured files whose messages have been taken in
     bronze/lookups/<map_*>   each lookup as delivered (replaced every run)
-    bronze/history           historical export after the bronze rules (once)
-    bronze/live              decoded topic messages (stream, append)
-    staging/history|live     ride observations with provenance
-    silver/history|live      observations with lookup labels
-    gold/fact_state/_month=M winning silver row per ride, by booking month,
-                             ordered by booking date and pickup city
+    bronze|staging|silver/history      the historical export (once)
+    bronze|staging|silver/live/v=B     what micro-batch B added
+    rejects/history, rejects/live/v=B  records that the bronze rules dropped, with the rules they failed
+    quarantine/v=B           messages whose payload is not a usable ride
+    gold/fact_rides/v=N/_month=M       ride fact by booking month, ordered by date and pickup city
+    gold/fact_changes/v=N    what version N changed in the fact, row by row
     gold/dim_*/v=N           history dimensions
     gold/dim_<lookup>, gold/dim_date   rebuilt every run
-    _checkpoints/<stream>    one checkpoint per stream
-
-Every stream runs with ``availableNow``: it drains what is pending in
-bounded micro-batches and stops, and its checkpoint makes a restart resume
-after the last committed batch. Gold tables are versioned folders; a version
-is visible once committed, and micro-batch ``n`` writes version ``n + 1``, so
-replaying a batch rewrites the same version with the same rows.
-
-Fact upserts rewrite only the booking months the batch touches: two narrow
-columns of the state (ride id, month) locate the months holding the batch's
-rides, those months are recomputed from their rows plus the batch, and
-dynamic partition overwrite replaces just them. A replay recomputes the same
-months to the same rows. The ride fact is the fact columns of this state.
-History dimensions rebuild only the keys seen in the batch, from every
-retained silver observation of those keys, so a late row lands at its place
-in history; each dimension version is a rewrite (on a table format with
-row-level operations the same change sets feed a MERGE).
+    quality/v=N              what passed and failed each rule, and how fresh the fact was after it
+    erased/v=N               passengers whose personal data must stay out
+    _checkpoints/live        progress of the topic
+
+The topic is one stream that drains what is pending in micro-batches of at most
+``max_messages`` and stops. Batch B writes all its tables under its own number
+(version 2B + 2 in gold, after the history's 0; odd ones are rewrites of the layout) and reads only older versions, so
+a batch that is stopped or replayed writes the same rows again in the same
+place. A version of the fact holds only the booking months the batch touched;
+readers take each month from the newest version that has it.
+
+History dimensions rebuild only the keys seen in the batch, from every retained
+silver observation of those keys, so a late row lands at its place in history.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ridestar.functions.rides import ride_event_ts, utc_date
+from ridestar.functions.rides import utc_date
+from ridestar.operators.change_feed import change_feed
 from ridestar.operators.history import scd2_history
-from ridestar.operators.latest import arrival_order, row_fingerprint
-from ridestar.operators.layout import committed_versions, current_version, path_exists, publish, read_current
+from ridestar.operators.latest import arrival_order, latest_per_key, row_fingerprint
+from ridestar.operators.layout import (committed_versions, current_version, path_exists, publish, read_current,
+                                       read_versions, remove_own)
+from ridestar.plans.audits import any_orphan, rule_tally
 from ridestar.plans.bronze import (
-    apply_bronze_rules,
+    bronze_rules,
+    failed_rules,
     history_as_observations,
     live_as_observations,
     lookup_rows,
 )
 from ridestar.plans.gold import (
+    ARRIVAL_COLUMNS,
+    FACT_CLUSTERING,
     dim_date,
-    fact_columns,
-    latest_observations,
+    fact_from_silver,
+    fact_order,
     lookup_dimension,
 )
 from ridestar.plans.silver import enrich
 from ridestar.schema import (
     DRIVER_DIM,
+    FACT_COLUMNS,
     LOOKUPS,
     PASSENGER_DIM,
     SILVER_COLUMNS,
@@ -66,7 +74,7 @@ from ridestar.schema import (
 from ridestar.session import fresh_dir, table_path
 from ridestar.sources.history import read_ride_history
 from ridestar.sources.lookups import lookup_labels, read_lookup
-from ridestar.sources.stream import decode_events, read_event_stream, topic_path
+from ridestar.sources.stream import MAX_MESSAGES_PER_BATCH, decode_events, payload_problems, read_event_stream, topic_path
 
 DIMENSIONS = {"dim_driver": DRIVER_DIM, "dim_passenger": PASSENGER_DIM, "dim_vehicle": VEHICLE_DIM}
 LOOKUP_DIMS = {
@@ -84,42 +92,48 @@ class RefreshConfig:
 
     ``topic`` is Kafka options (see ``sources.stream.kafka_options``) or a
     path of captured messages; by default the ``ride_stream`` table of
-    ``source_dir``.
+    ``source_dir``. ``max_messages`` bounds a micro-batch of captured messages;
+    Kafka has an option of its own for it. Without ``dimensions`` the history
+    dimensions are left out, for jobs that need only the fact.
     """
 
     source_dir: str
     store_dir: str
     topic: str | dict | None = None
-    max_files_per_trigger: int | None = None
+    max_messages: int = MAX_MESSAGES_PER_BATCH
+    dimensions: bool = True
 
 
 class Store:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._fact_schema: StructType | None = None
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def checkpoint(self, name: str) -> str:
-        return self.path("_checkpoints", name)
+    def fact_schema(self, spark: SparkSession) -> StructType:
+        """Schema of stored fact rows, as they follow from silver."""
+        if self._fact_schema is None:
+            self._fact_schema = fact_from_silver(spark.read.parquet(self.path("silver", "history")), ARRIVAL_COLUMNS).schema
+        return self._fact_schema
 
 
-def _empty_messages(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], TOPIC_SCHEMA)
+# Personal columns of a ride row; erasure clears them together with the passenger's id.
+PERSONAL_COLUMNS = ["passenger_id", "passenger_name", "passenger_email", "passenger_phone", "pickup_address", "dropoff_address"]
 
 
-def _live_schema(spark: SparkSession):
-    return apply_bronze_rules(decode_events(_empty_messages(spark))).schema
+def without_erased(rows: DataFrame, erased: DataFrame | None) -> DataFrame:
+    """The same rows; those of erased passengers lose all personal values they have.
 
-
-def _staging_schema(spark: SparkSession):
-    return live_as_observations(apply_bronze_rules(decode_events(_empty_messages(spark)))).schema
-
-
-def _drain(df: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a stream to a Parquet table until nothing is pending."""
-    (df.writeStream.format("parquet").outputMode("append").option("path", path)
-     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination())
+    The list of erased ids is joined, so it may be of any length.
+    """
+    if erased is None:
+        return rows
+    marked = rows.join(erased.select(F.col("passenger_id").alias("_id"), F.lit(True).alias("_erased")),
+                       F.col("passenger_id") == F.col("_id"), "left")
+    personal = {c: F.when(F.col("_erased").isNull(), F.col(c)).alias(c) for c in PERSONAL_COLUMNS}
+    return marked.select(*[personal.get(c, c) for c in rows.columns])
 
 
 def _labels(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
@@ -127,81 +141,82 @@ def _labels(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
     return {t: lookup_labels(spark.read.parquet(store.path("bronze", "lookups", t)), t) for t in LOOKUPS}
 
 
-def _silver_all(spark: SparkSession, store: Store) -> DataFrame:
-    history = spark.read.parquet(store.path("silver", "history")).select(*SILVER_COLUMNS)
-    return history.unionByName(_read_live(spark, store.path("silver", "live"), history.schema))
+def _layer(spark: SparkSession, store: Store, layer: str) -> DataFrame:
+    """Staging or silver: the history's rows and those of every micro-batch."""
+    history = spark.read.parquet(store.path(layer, "history"))
+    return history.unionByName(read_versions(spark, store.path(layer, "live"), history.schema))
 
 
-def _dim_observations(silver: DataFrame, spec) -> DataFrame:
-    key, tracked, untracked = spec
-    return silver.select(key, *tracked, *untracked, F.col("booking_timestamp").alias("effective_ts"),
-                         "source", "kafka_timestamp", "partition", "offset",
-                         row_fingerprint(SILVER_COLUMNS).alias("_fp"))
+def _bronze_live(spark: SparkSession, store: Store) -> DataFrame:
+    schema = decode_events(spark.createDataFrame([], TOPIC_SCHEMA)).schema
+    return read_versions(spark, store.path("bronze", "live"), schema)
 
 
 def _build_dimension(silver: DataFrame, spec) -> DataFrame:
     key, tracked, untracked = spec
-    order = arrival_order() + [F.col("_fp").desc()]
-    return scd2_history(_dim_observations(silver, spec), key, tracked, untracked, order)
+    observations = silver.select(
+        key, *tracked, *untracked, F.col("booking_timestamp").alias("effective_ts"),
+        "source", "kafka_timestamp", "partition", "offset", row_fingerprint(SILVER_COLUMNS).alias("_fp"))
+    return scd2_history(observations, key, tracked, untracked, arrival_order() + [F.col("_fp").desc()])
 
 
-def _fact_state(silver: DataFrame) -> DataFrame:
-    return latest_observations(silver).select(*SILVER_COLUMNS)
-
+# ------------------------------------------------------------ the stored fact
 
 def _month() -> F.Column:
-    """Partition of a state row: UTC booking month, or 'none' without a booking time."""
-    return F.coalesce(F.date_format(utc_date("booking_timestamp"), "yyyy-MM"), F.lit("none"))
+    """Partition of a fact row: UTC booking month, or 'none' without a booking time."""
+    return F.coalesce(F.date_format("booking_date", "yyyy-MM"), F.lit("none"))
 
 
-def _write_state(rows: DataFrame, root: str, version: int, months: list[str]) -> None:
-    """Write the state rows of ``months`` as one version of the ride state.
+def _write_fact(rows: DataFrame, root: str, version: int, months: list[str]) -> None:
+    """Write the fact rows of ``months`` as one version.
 
-    ``rows`` holds all rides of these months; a month without rows is recorded
-    all the same, so that readers no longer take its older rows. The list of
-    months is written first: a version counts only once its rows are complete.
-    Rows are range-partitioned and sorted by booking date and pickup city, so
-    each file covers a narrow date range.
+    ``rows`` holds all rides of these months. The version counts once the list
+    of its months is written, with how fresh each is; a month without rows is
+    listed all the same, so that readers no longer take its older rows. Rows
+    are sorted by booking date and pickup city, so a file covers few days.
     """
     spark = rows.sparkSession
-    (spark.createDataFrame([(m,) for m in months], "month string").coalesce(1)
-     .write.mode("overwrite").parquet(f"{root}/months/v={version}"))
-    order = [F.col("_month"), utc_date("booking_timestamp"), F.col("pickup_city_id")]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("_month").parquet(f"{root}/v={version}"))
+    (rows.withColumn("_month", _month()).repartitionByRange("_month", *FACT_CLUSTERING)
+     .sortWithinPartitions("_month", *FACT_CLUSTERING)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_month").parquet(f"{root}/v={version}"))
+    listed = spark.createDataFrame([(m,) for m in months], "month string")
+    schema = StructType(rows.schema.fields).add("_month", "string")
+    fresh = spark.read.schema(schema).parquet(f"{root}/v={version}").groupBy("_month").agg(
+        F.count(F.lit(1)).alias("rides"), F.max("booking_timestamp").alias("newest_booking"),
+        F.max("kafka_timestamp").alias("newest_broker_time"))
+    listed.join(fresh, F.col("month") == F.col("_month"), "left").drop("_month").coalesce(1).write.mode(
+        "overwrite").parquet(f"{root}/months/v={version}")
+
+
+def fact_months(spark: SparkSession, store: Store, before: int | None = None) -> list:
+    """Every month of the fact with the newest version that has it and how fresh it is."""
+    root = store.path("gold", "fact_rides", "months")
+    paths = [f"{root}/v={v}" for v in committed_versions(spark, root) if before is None or v < before]
+    if not paths:
+        return []
+    listed = spark.read.option("basePath", root).parquet(*paths)
+    return [r["last"] for r in listed.groupBy("month").agg(F.max_by(F.struct("*"), "v").alias("last")).collect()]
 
 
-def _read_state(spark: SparkSession, store: "Store", before: int | None = None) -> DataFrame:
-    """The ride state with its ``_month``: each month from the newest version that has it.
+def _read_stored_fact(spark: SparkSession, store: Store, before: int | None = None,
+                      only: Callable[[str], bool] = lambda month: True) -> DataFrame:
+    """Stored fact rows with their arrival columns, of the months that ``only`` accepts.
 
     With ``before``, only older versions count; a batch that is replayed then
     sees what it saw the first time.
     """
-    root = store.path("gold", "fact_state")
-    versions = [v for v in committed_versions(spark, root) if before is None or v < before]
-    schema = spark.read.parquet(store.path("silver", "history")).select(*SILVER_COLUMNS).schema.add("_month", "string")
-    newest = {}
-    if versions:
-        listed = spark.read.option("basePath", f"{root}/months").parquet(*[f"{root}/months/v={v}" for v in versions])
-        newest = {r["month"]: r["v"] for r in listed.groupBy("month").agg(F.max("v").alias("v")).collect()}
-    paths = [path for month, v in newest.items() if path_exists(spark, path := f"{root}/v={v}/_month={month}")]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.fieldNames())
-
-
-def read_fact(spark: SparkSession, store: "Store") -> DataFrame:
-    """The ride fact: fact columns of the stored state."""
-    return fact_columns(_read_state(spark, store).drop("_month").withColumn("ride_event_ts", ride_event_ts()))
+    root = store.path("gold", "fact_rides")
+    schema = store.fact_schema(spark)
+    paths = [f"{root}/v={m['v']}/_month={m['month']}" for m in fact_months(spark, store, before) if m["rides"] and only(m["month"])]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def _read_live(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table that a stream appends to; empty before its first rows."""
-    if not path_exists(spark, f"{path}/_spark_metadata"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def read_fact(spark: SparkSession, store: Store, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The stored ride fact; of a range of booking dates, only the months and files that can hold it are read."""
+    if start is None or end is None:
+        return _read_stored_fact(spark, store).select(*FACT_COLUMNS)
+    rows = _read_stored_fact(spark, store, only=lambda month: start[:7] <= month <= end[:7])
+    return rows.select(*FACT_COLUMNS).where(F.col("booking_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
 # ------------------------------------------------------------ steps
@@ -218,128 +233,208 @@ def load_lookups(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
     dim_date(spark).write.mode("overwrite").parquet(store.path("gold", "dim_date"))
 
 
-def backfill_history(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
-    """Load the historical export once; later runs find it committed and skip it."""
-    bronze = store.path("bronze", "history")
-    if not path_exists(spark, bronze + "/_SUCCESS"):
-        history = read_ride_history(spark, table_path(cfg.source_dir, "bulk_rides"))
-        apply_bronze_rules(history).write.mode("overwrite").parquet(bronze)
-    staging = store.path("staging", "history")
-    if not path_exists(spark, staging + "/_SUCCESS"):
-        history_as_observations(spark.read.parquet(bronze)).write.mode("overwrite").parquet(staging)
-    silver = store.path("silver", "history")
-    if not path_exists(spark, silver + "/_SUCCESS"):
-        enrich(spark.read.parquet(staging), _labels(spark, store)).write.mode("overwrite").parquet(silver)
+def erased_passengers(spark: SparkSession, store: Store) -> DataFrame | None:
+    """Ids whose personal data has been erased, if any."""
+    return read_current(spark, store.path("erased"))
 
 
-def ingest_live(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
-    """Topic -> bronze live -> staging live -> silver live, each a drained stream."""
-    topic = cfg.topic if cfg.topic is not None else topic_path(cfg.source_dir)
-    messages = read_event_stream(spark, topic, cfg.max_files_per_trigger)
-    _drain(apply_bronze_rules(decode_events(messages)), store.path("bronze", "live"),
-           store.checkpoint("bronze_live"))
-    bronze = spark.readStream.schema(_live_schema(spark)).parquet(store.path("bronze", "live"))
-    _drain(live_as_observations(bronze), store.path("staging", "live"), store.checkpoint("staging_live"))
-    staged = spark.readStream.schema(_staging_schema(spark)).parquet(store.path("staging", "live"))
-    # Stream-static joins: each micro-batch uses the lookups as stored now.
-    _drain(enrich(staged, _labels(spark, store)), store.path("silver", "live"), store.checkpoint("silver_live"))
-
-
-def bootstrap_gold(spark: SparkSession, store: Store) -> None:
-    """Version 0 of the fact state and history dimensions, from the history alone."""
-    silver = spark.read.parquet(store.path("silver", "history"))
-    state_root = store.path("gold", "fact_state")
-    if current_version(spark, state_root) is None:
-        state = _fact_state(silver).withColumn("_month", _month())
-        months = [r["_month"] for r in silver.select(_month().alias("_month")).distinct().collect()]
-        _write_state(state, state_root, 0, months)
-    for name, spec in DIMENSIONS.items():
-        if current_version(spark, store.path("gold", name)) is None:
-            publish(_build_dimension(silver, spec), store.path("gold", name), version=0)
-
-
-def upsert_batch(spark: SparkSession, store: Store, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of silver rows into the fact state and dimensions."""
-    version = batch_id + 1
-    batch = batch.select(*SILVER_COLUMNS).persist()
+def backfill_history(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
+    """Load the historical export once; later runs find it committed and skip it."""
+    def once(layer: str, make: Callable[[], DataFrame]) -> None:
+        if not path_exists(spark, store.path(layer, "history", "_SUCCESS")):
+            make().write.mode("overwrite").parquet(store.path(layer, "history"))
+
+    delivered = without_erased(read_ride_history(spark, table_path(cfg.source_dir, "bulk_rides")), erased_passengers(spark, store))
+    once("bronze", lambda: delivered.where(F.size(failed_rules()) == 0))
+    once("rejects", lambda: delivered.withColumn("failed_rules", failed_rules()).where(F.size("failed_rules") > 0))
+    once("staging", lambda: history_as_observations(spark.read.parquet(store.path("bronze", "history"))))
+    once("silver", lambda: enrich(spark.read.parquet(store.path("staging", "history")), _labels(spark, store)))
+    if current_version(spark, store.path("gold", "fact_rides", "months")) is None:
+        bronze = spark.read.parquet(store.path("bronze", "history")).select("ride_id", "total_fare").unionByName(
+            spark.read.parquet(store.path("rejects", "history")).select("ride_id", "total_fare"))
+        update_gold(spark, cfg, store, spark.read.parquet(store.path("silver", "history")), 0, bronze)
+
+
+def log_version(spark: SparkSession, store: Store, version: int, bronze: DataFrame, silver: DataFrame) -> None:
+    """Count what passed and failed each rule in the rows that a version took in, by their UTC broker date.
+
+    ``bronze`` are all records before any was dropped. The fact as this version
+    left it counts as one check per date: every ride of the version must be in
+    it once. A replayed version replaces its own rows.
+    """
+    day = utc_date("kafka_timestamp") if "kafka_timestamp" in bronze.columns else F.lit(None).cast("date")
+    rules = bronze_rules()
+    pickup = {"pickup_after_booking": F.col("pickup_timestamp") >= F.col("booking_timestamp"),
+              "lookup_integrity": ~any_orphan({t: spark.read.parquet(store.path("bronze", "lookups", t)) for t in LOOKUPS})}
+    tallies = rule_tally(bronze.withColumn("refresh_date", day), rules).unionByName(
+        rule_tally(silver.withColumn("refresh_date", utc_date("kafka_timestamp")), pickup))
+    rides = silver.where(F.col("ride_id").isNotNull()).select("ride_id").distinct()
+    twice = _read_stored_fact(spark, store, before=version + 1).join(rides, "ride_id", "left_semi").groupBy("ride_id").count().agg(
+        F.coalesce(F.max("count") > 1, F.lit(False)).alias("twice"))
+    failed = twice.scalar().cast("bigint")
+    unique = bronze.select(day.alias("refresh_date")).distinct().select(
+        "refresh_date", F.lit("fact_unique_ride").alias("rule"), (1 - failed).alias("passed"), failed.alias("failed"),
+        F.lit(0).cast("bigint").alias("unknown"))
+    publish(tallies.unionByName(unique).coalesce(1), store.path("quality"), version=version)
+
+
+def update_gold(spark: SparkSession, cfg: RefreshConfig, store: Store, silver: DataFrame, version: int,
+                bronze: DataFrame | None = None) -> None:
+    """Merge new silver rows into the fact and the history dimensions, as one version of each.
+
+    The fact's changes are stored with it: the rows of the touched months
+    before and after are compared. With ``bronze``, the records as they came,
+    the version is also logged.
+    """
+    root = store.path("gold", "fact_rides")
+    new = fact_from_silver(silver, ARRIVAL_COLUMNS).persist()
+    try:
+        old = _read_stored_fact(spark, store, before=version)
+        # Months holding these rides now, and months they land in.
+        held = old.join(new.select("ride_id"), "ride_id", "left_semi").select(_month().alias("_month"))
+        months = [r["_month"] for r in held.union(new.select(_month())).distinct().collect()]
+        if months or version == 0:
+            before = _read_stored_fact(spark, store, before=version, only=lambda month: month in months)
+            _write_fact(latest_per_key(before.unionByName(new), ["ride_id"], fact_order()), root, version, months)
+        if months and version:
+            after = _read_stored_fact(spark, store, before=version + 1, only=lambda month: month in months)
+            publish(change_feed(before.select(*FACT_COLUMNS), after.select(*FACT_COLUMNS), "ride_id"),
+                    store.path("gold", "fact_changes"), version=version)
+    finally:
+        new.unpersist()
+    if bronze is not None:
+        log_version(spark, store, version, bronze, silver)
+    for name, spec in DIMENSIONS.items() if cfg.dimensions else ():
+        key, table = spec[0], store.path("gold", name)
+        kept = read_current(spark, table, before=version)
+        if kept is None:
+            publish(_build_dimension(silver, spec), table, version=version)
+            continue
+        keys = silver.where(F.col(key).isNotNull()).select(key).distinct()
+        rebuilt = _build_dimension(_layer(spark, store, "silver").join(keys, key, "left_semi"), spec)
+        publish(kept.join(keys, key, "left_anti").unionByName(rebuilt), table, version=version)
+
+
+def ingest_batch(spark: SparkSession, cfg: RefreshConfig, store: Store, messages: DataFrame, batch: int) -> None:
+    """Take one micro-batch of messages through every layer."""
+    erased = erased_passengers(spark, store)
+    decoded = without_erased(decode_events(messages), erased).withColumn("failed_rules", failed_rules()).persist()
     try:
-        state = _read_state(spark, store, before=version)
-        rows = batch.where(F.col("ride_id").isNotNull()).withColumn("_month", _month())
-        touched = rows.select("ride_id").distinct()
-        # Months holding the batch's rides now, and months they land in.
-        held = state.select("ride_id", "_month").join(touched, "ride_id", "left_semi").select("_month")
-        months = [r["_month"] for r in held.union(rows.select("_month")).distinct().collect()]
-        if months:
-            candidates = state.where(F.col("_month").isin(months)).drop("_month").unionByName(
-                rows.drop("_month"))
-            _write_state(_fact_state(candidates).withColumn("_month", _month()),
-                         store.path("gold", "fact_state"), version, months)
-
-        silver = _silver_all(spark, store)
-        for name, spec in DIMENSIONS.items():
-            key = spec[0]
-            root = store.path("gold", name)
-            keys = batch.where(F.col(key).isNotNull()).select(key).distinct()
-            rebuilt = _build_dimension(silver.join(keys, key, "left_semi"), spec)
-            kept = read_current(spark, root, before=version).join(keys, key, "left_anti")
-            publish(kept.unionByName(rebuilt), root, version=version)
+        publish(decoded.where(F.size("failed_rules") == 0).drop("failed_rules"), store.path("bronze", "live"), version=batch)
+        publish(decoded.where(F.size("failed_rules") > 0), store.path("rejects", "live"), version=batch)
+        publish(cleared_payloads(payload_problems(messages).where(F.col("problem").isNotNull()), erased),
+                store.path("quarantine"), version=batch)
+        publish(live_as_observations(spark.read.parquet(store.path("bronze", "live", f"v={batch}"))), store.path("staging", "live"), version=batch)
+        publish(enrich(spark.read.parquet(store.path("staging", "live", f"v={batch}")), _labels(spark, store)),
+                store.path("silver", "live"), version=batch)
+        update_gold(spark, cfg, store, spark.read.parquet(store.path("silver", "live", f"v={batch}")), 2 * batch + 2, decoded)
     finally:
-        batch.unpersist()
+        decoded.unpersist()
+
+
+def cleared_payloads(problems: DataFrame, erased: DataFrame | None) -> DataFrame:
+    """Quarantined messages; payloads that name an erased passenger lose their text."""
+    if erased is None:
+        return problems
+    named = F.regexp_extract("value_text", r'"passenger_id"\s*:\s*"([^"]*)"', 1)
+    hit = problems.withColumn("_id", named).join(
+        erased.select(F.col("passenger_id").alias("_id"), F.lit(True).alias("_erased")), "_id", "left")
+    return hit.withColumn("value_text", F.when(F.col("_erased").isNull(), F.col("value_text"))).select(*problems.columns)
+
+
+def _drain(spark: SparkSession, cfg: RefreshConfig, store: Store, messages: DataFrame) -> None:
+    """Ingest a stream of messages until nothing is pending."""
+    (messages.writeStream.foreachBatch(lambda rows, batch: ingest_batch(spark, cfg, store, rows, batch))
+     .option("checkpointLocation", store.path("_checkpoints", "live")).trigger(availableNow=True).start().awaitTermination())
 
 
-def upsert_gold(spark: SparkSession, store: Store) -> None:
-    """Drain new silver rows into the gold tables, one micro-batch at a time."""
-    bootstrap_gold(spark, store)
-    live = store.path("silver", "live")
-    schema = spark.read.parquet(store.path("silver", "history")).select(*SILVER_COLUMNS).schema
-    stream = spark.readStream.schema(schema).parquet(live)
-    (stream.writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, store, df, bid))
-     .option("checkpointLocation", store.checkpoint("gold")).trigger(availableNow=True)
-     .start().awaitTermination())
+def _drain_incoming(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
+    """Ingest the messages that wait in ``incoming``, after noting which captured files they came from."""
+    incoming = store.path("incoming")
+    files = spark.read.parquet(incoming).select("captured_file").distinct()
+    known = read_current(spark, store.path("landed"))
+    publish(files if known is None else known.unionByName(files).distinct(), store.path("landed"))
+    _drain(spark, cfg, store, spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(incoming))
+
+
+def ingest_live(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
+    """Take in all pending messages of the topic.
+
+    Captured files can hold any number of messages, and a file is never split
+    between micro-batches. New ones are therefore copied into files of at most
+    ``max_messages`` first, which are removed once they are ingested. A run that
+    was stopped in between is finished before new files are taken.
+    """
+    topic = cfg.topic if cfg.topic is not None else topic_path(cfg.source_dir)
+    if isinstance(topic, dict):
+        _drain(spark, cfg, store, read_event_stream(spark, topic))
+        return
+    incoming = store.path("incoming")
+    if path_exists(spark, incoming + "/_SUCCESS"):
+        _drain_incoming(spark, cfg, store)
+    rows = spark.read.schema(TOPIC_SCHEMA).parquet(topic).withColumn("captured_file", F.input_file_name())
+    if (known := read_current(spark, store.path("landed"))) is not None:
+        rows = rows.join(known, "captured_file", "left_anti")
+    pending = rows.count()
+    if pending:
+        (rows.repartition(math.ceil(pending / cfg.max_messages)).write.mode("overwrite")
+         .option("maxRecordsPerFile", cfg.max_messages).parquet(incoming))
+        _drain_incoming(spark, cfg, store)
+        remove_own(spark, incoming)
+
+
+def recluster_fact(spark: SparkSession, store: Store) -> None:
+    """Rewrite the whole stored fact in its order, as one new version that replaces all others at once.
+
+    Upserts leave a month in the files of the last batch that touched it;
+    after this, few files cover each range of days again.
+    """
+    latest = current_version(spark, store.path("gold", "fact_rides", "months"))
+    if latest % 2 == 0:  # an odd version is such a rewrite already
+        months = [m["month"] for m in fact_months(spark, store)]
+        _write_fact(_read_stored_fact(spark, store), store.path("gold", "fact_rides"), latest + 1, months)
 
 
 def table_counts(spark: SparkSession, store: Store) -> DataFrame:
     """Row count of every stored table after the update."""
-    def current(name: str) -> DataFrame:
-        return read_current(spark, store.path("gold", name))
-
     lookups = lookup_rows({t: spark.read.parquet(store.path("bronze", "lookups", t)) for t in LOOKUPS})
     tables = {
         "bronze_lookups": lookups,
         "bronze_history": spark.read.parquet(store.path("bronze", "history")),
-        "bronze_live": _read_live(spark, store.path("bronze", "live"), _live_schema(spark)),
-        "staging": spark.read.parquet(store.path("staging", "history")).unionByName(
-            _read_live(spark, store.path("staging", "live"), _staging_schema(spark))),
-        "silver": _silver_all(spark, store),
+        "bronze_live": _bronze_live(spark, store),
+        "staging": _layer(spark, store, "staging"),
+        "silver": _layer(spark, store, "silver"),
         "fact_rides": read_fact(spark, store),
-        **{name: current(name) for name in DIMENSIONS},
+        **{name: read_current(spark, store.path("gold", name)) for name in DIMENSIONS},
         **{name: spark.read.parquet(store.path("gold", name)) for name in LOOKUP_DIMS},
         "dim_date": spark.read.parquet(store.path("gold", "dim_date")),
     }
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-             for name, df in tables.items()]
+             for name, df in tables.items() if df is not None]
     return reduce(DataFrame.unionByName, parts)
 
 
-def refresh(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
-    """Run one triggered update and return ``(table_name, rows)`` per table."""
+def update(spark: SparkSession, cfg: RefreshConfig) -> Store:
+    """Run one triggered update of every stored table."""
     store = Store(cfg.store_dir)
     load_lookups(spark, cfg, store)
     backfill_history(spark, cfg, store)
     ingest_live(spark, cfg, store)
-    upsert_gold(spark, store)
-    return table_counts(spark, store)
+    return store
+
+
+def refresh(spark: SparkSession, cfg: RefreshConfig) -> DataFrame:
+    """Run one triggered update and return ``(table_name, rows)`` per table."""
+    return table_counts(spark, update(spark, cfg))
 
 
 def read_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """Read a stored table by name (current version for versioned gold tables)."""
+    """Read a stored gold table by name (current version for versioned tables)."""
     store = Store(store_dir)
     if name == "fact_rides":
         return read_fact(spark, store)
     versioned = read_current(spark, store.path("gold", name))
-    if versioned is not None:
-        return versioned
-    return spark.read.parquet(store.path("gold", name))
+    return spark.read.parquet(store.path("gold", name)) if versioned is None else versioned
 
 
 def incremental_refresh(spark: SparkSession, source_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The incremental pipeline equals the batch computation, across runs."""
 
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from ridestar.plans.gold import (
     fact_rides_upsert,
 )
 from ridestar.plans.silver import silver_rides_enrich
-from ridestar.streaming.refresh import RefreshConfig, Store, read_table, refresh, upsert_batch
+from ridestar.streaming.refresh import RefreshConfig, Store, read_table, refresh, update_gold
 
 
 def _rows(df):
@@ -36,7 +37,7 @@ def test_split_topic_and_restart_equal_batch(spark, data_dir, scratch_dir):
     for i, idx in enumerate(parts[:2]):
         pq.write_table(topic.take(idx), os.path.join(topic_dir, f"part-{i}.parquet"))
     store = os.path.join(scratch_dir, "store")
-    cfg = RefreshConfig(source_dir=src, store_dir=store, topic=topic_dir, max_files_per_trigger=1)
+    cfg = RefreshConfig(source_dir=src, store_dir=store, topic=topic_dir, max_messages=100)
     refresh(spark, cfg)
     pq.write_table(topic.take(parts[2]), os.path.join(topic_dir, "part-2.parquet"))
     refresh(spark, cfg)
@@ -52,6 +53,11 @@ def test_split_topic_and_restart_equal_batch(spark, data_dir, scratch_dir):
     assert counts["fact_rides"] == fact.count()
     assert counts["dim_date"] == 1461
 
+    # No micro-batch took more messages than allowed.
+    for folder in glob.glob(os.path.join(store, "bronze", "live", "v=*")):
+        dropped = folder.replace("bronze", "rejects")
+        assert spark.read.parquet(folder).count() + spark.read.parquet(dropped).count() <= 100
+
     # A run with nothing new changes nothing.
     again = {r["table_name"]: r["rows"] for r in refresh(spark, cfg).collect()}
     assert again == counts
@@ -82,10 +88,10 @@ def test_empty_topic_month_change_and_replay(spark, data_dir, scratch_dir):
             name: _rows(read_table(spark, store, name).select(F.to_json(F.struct("*")).alias("row")))
             for name in ("dim_driver", "dim_passenger", "dim_vehicle")}
 
-    upsert_batch(spark, Store(store), booked("2030-01-05"), 0)
+    update_gold(spark, cfg, Store(store), booked("2030-01-05"), 2)
     assert stored()[0] == ["2030-01-05"]
-    upsert_batch(spark, Store(store), booked("2030-02-05"), 1)
+    update_gold(spark, cfg, Store(store), booked("2030-02-05"), 4)
     first = stored()
     assert first[0] == ["2030-02-05"]
-    upsert_batch(spark, Store(store), booked("2030-02-05"), 1)
+    update_gold(spark, cfg, Store(store), booked("2030-02-05"), 4)
     assert stored() == first
