@@ -115,7 +115,7 @@ def traces(spark, store, values):
             for file in files:
                 if file.endswith(".parquet"):
                     path = os.path.join(folder, file)
-                    text = duckdb.sql(f"SELECT string_agg(t::VARCHAR, ' ') FROM '{path}' t").fetchone()[0] or ""
+                    text = duckdb.sql(f"SELECT string_agg(t::VARCHAR, ' ') FROM '{path}' t").fetchall()[0][0] or ""
                     found |= {path for v in values if v in text}
     return found
 
