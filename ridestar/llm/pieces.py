@@ -27,10 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from ridestar.llm.bpe import LONGEST, REMEMBERED, default_tokenizer, read_vocabulary
+from ridestar.llm.bpe import LONGEST, default_tokenizer, read_vocabulary
 from ridestar.llm.tables import read_table
 
 SPACE = "▁"
+#: Memory for words that a worker has seen, and pairs of pieces whose test it remembers, about as large.
+REMEMBERED_BYTES, REMEMBERED = 80_000_000, 300_000
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]")
 # Spaces with what follows them, and the same with Latin letters apart from everything else.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -77,6 +79,7 @@ class Pieces:
         self.follows: dict[str, dict[str, bool]] = {p: {} for p in self.ids}
         self.tested = 0
         self.words: dict[str, bytes] = {}
+        self.held = 0  # bytes of memory that words takes
 
     @cached_property
     def halves(self) -> dict[str, tuple[str, str] | None]:
@@ -222,14 +225,16 @@ class Pieces:
             ids = encode(text)
             if len(text) <= LONGEST:
                 self.words[text] = ids
+                self.held += 200 + 2 * len(text) + len(ids)
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text; none for a null or empty one."""
         if not text:
             return np.empty(0, np.int32)
-        if len(self.words) >= REMEMBERED:
+        if self.held > REMEMBERED_BYTES:
             self.words.clear()
+            self.held = 0
         text = SPACE + text.replace(" ", SPACE)
         words = self.chunk.findall(text) if self.by_word else [text]
         known = self.words.get
@@ -280,14 +285,33 @@ def decode_ids(rows: DataFrame, model_path: str, ids_col: str = "piece_ids", nam
     return rows.withColumn(name, decoded(F.col(ids_col)))
 
 
-def piece_table(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives its text again.
+def encode_and_check(docs: DataFrame, model_path: str, text_col: str = "text", name: str = "encoded") -> DataFrame:
+    """The same rows with a structure ``name``: ``piece_ids``, and ``restored``, whether decoding them gives the text again.
 
-    The text comes back but for the character U+2581, which stands for a space
-    in every vocabulary of this kind.
+    One worker does both, so the vocabulary is held once. The text comes back
+    but for the character U+2581, which stands for a space in every vocabulary
+    of this kind. Null texts count as empty. A column called ``name`` is
+    replaced.
     """
-    model_path = model_path or default_tokenizer("piece_bpe_32k.model")
-    docs = read_table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = decode_ids(encode_texts(docs, model_path), model_path)
-    return rows.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                       (F.col("decoded") == F.replace("text", F.lit(SPACE), F.lit(" "))).alias("restored"))
+    model = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model_path))
+    kind = pa.struct([("piece_ids", pa.list_(pa.int32())), ("restored", pa.bool_())])
+
+    @F.arrow_udf("piece_ids array<int>, restored boolean")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = worker_pieces(model.value)
+        for texts in batches:
+            plain = [t or "" for t in texts.to_pylist()]
+            ids = [pieces.encode(t) for t in plain]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.StructArray.from_arrays([
+                pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids])),
+                pa.array([pieces.decode(i) == t.replace(SPACE, " ") for i, t in zip(ids, plain)], pa.bool_())], fields=list(kind))
+
+    return docs.withColumn(name, encoded(F.col(text_col)))
+
+
+def piece_table(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives its text again."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    rows = encode_and_check(docs, model_path or default_tokenizer("piece_bpe_32k.model"))
+    return rows.select("doc_id", F.size("encoded.piece_ids").cast("long").alias("n_pieces"), "encoded.piece_ids", "encoded.restored")
