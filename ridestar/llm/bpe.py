@@ -35,6 +35,10 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
+class SpaceRun(Exception):
+    """Raised for a piece that begins with white space, where a text can't be cut."""
+
+
 class WordCache(dict):
     """Encoded pieces, each without the space before it.
 
@@ -57,6 +61,8 @@ class WordCache(dict):
         return self.marks[text]
 
     def __missing__(self, piece: str) -> Any:
+        if not piece or piece[0].isspace():
+            raise SpaceRun
         if marked := MARKED.fullmatch(piece):
             found = self[marked[1]] + self._encoded(marked[2])
         else:
@@ -93,8 +99,15 @@ class BpeEncoder:
         if len(self.words) >= REMEMBERED:
             self.words.clear()
             self.words.update(self.words.known)
-        first, *rest = CUT.split(text)
-        return [self._whole(first), *map(self.words.__getitem__, rest)] if first else list(map(self.words.__getitem__, rest))
+        try:
+            return self._cut(text.split(" "))
+        except SpaceRun:
+            return self._cut(CUT.split(text))
+
+    def _cut(self, pieces: list[str]) -> list[Any]:
+        first, *rest = pieces
+        found = map(self.words.__getitem__, rest)
+        return [self._whole(first), *found] if first else list(found)
 
 
 @lru_cache(maxsize=2)

@@ -101,8 +101,8 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         def chunks():
             for batch in batches:
                 keys.append(batch.column(0))
-                for text in batch.column(1):
-                    ids = b"".join([*encoder.parts(text.as_py()), end])
+                for text in batch.column(1).to_pylist():
+                    ids = b"".join([*encoder.parts(text), end])
                     lengths.append(len(ids) // width)
                     yield ids
 
