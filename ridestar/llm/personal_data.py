@@ -54,7 +54,7 @@ def emails(text: str) -> Iterator[Span]:
 def personal_data(text: str) -> list[Span]:
     """Spans ``(kind, start, end)`` in plain text, by kind, then by start."""
     found = list(emails(text))
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := m[0].replace(" ", "").replace("-", "")) <= 19 and luhn(digits):
             found.append(("card", *m.span()))

@@ -114,8 +114,10 @@ def test_frequent_lines_go_and_copies_do_not_count(spark, none):
     got = line_rules.remove_frequent_lines(spark.createDataFrame(rows, SCHEMA), max_docs=4).collect()
     assert len(got) == len(rows)
     for r in got:
-        assert (r.n_removed, r.clean_text) == ((4, prose(r.doc_id, 30)) if r.doc_id < 5 else (0, r.text or ""))
-    assert line_rules.remove_frequent_lines(none).count() == 0
+        assert r.clean_text == (prose(r.doc_id, 30) if r.doc_id < 5 else r.text or "")
+    judged = line_rules.judge_documents(spark.createDataFrame(rows, SCHEMA), max_docs=4).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in judged) == sorted((r[0], 4 * (r[0] < 5)) for r in rows)
+    assert line_rules.remove_frequent_lines(none).count() == line_rules.judge_documents(none).count() == 0
 
 
 @pytest.mark.parametrize("size", [200, 1000])
@@ -123,14 +125,21 @@ def test_frequent_lines_are_the_same_at_any_size(spark, size):
     notice, rare = "all rights reserved by the owner", "see the other page"
     body = [prose(1000 + i, 30) for i in range(size)]
     rows = [(i, "\n".join([notice] * (i % 10 == 0) + [rare] * (i % 40 == 1) + [t]), "en", "a", "x") for i, t in enumerate(body)]
-    lines = [prose(90 + k, 12) for k in range(8)]
-    near = ["\n".join(lines[:i % 8] + [prose(5000 + i, 12)] + lines[i % 8 + 1:]) for i in range(size // 4)]
-    rows += [(size + i, t, "en", "a", "x") for i, t in enumerate(near)] + [rows[0]] * 5
+    rows += [rows[0]] * 5
     got = line_rules.remove_frequent_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert len(got) == len(rows)
     for r in got:
-        noticed = r.doc_id < size and r.doc_id % 10 == 0
-        assert (r.n_removed, r.clean_text) == ((6, body[r.doc_id]) if noticed else (0, r.text))
+        assert r.clean_text == (body[r.doc_id] if r.doc_id % 10 == 0 else r.text)
+
+
+def test_pages_of_boilerplate_go_but_for_one(spark):
+    notices = [prose(70 + k, 15) for k in range(3)]
+    rows = [(i, "\n".join([*notices, prose(i, 22)]), "en", "a", "x") for i in range(100)]
+    rows += [(1000 + i, prose(2000 + i, 40), "en", "a", "x") for i in range(50)]
+    # Documents made of different numbers have no line in common.
+    rows += [(2000 + i, prose(3000 + i, 30) + "\n" + " ".join(str(97 * i + k) for k in range(40)), "en", "b", "x") for i in range(40)]
+    kept = {r.doc_id for r in line_rules.judge_documents(spark.createDataFrame(rows, SCHEMA)).where("kept").collect()}
+    assert kept == {0, *range(1000, 1050), *range(2000, 2040)}
 
 
 def test_personal_data_open_and_in_disguise(docs, none, spark):
@@ -142,6 +151,7 @@ def test_personal_data_open_and_in_disguise(docs, none, spark):
         "plus one five five five one two three four five six seven": [("phone", "plus one five five five one two three four five six seven")],
         "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ": [("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ")],
         "é 10.0.0.1 and 300.1.1.1": [("ip", "10.0.0.1")],
+        f"1.{'0' * 5000}.2.3": [("ip", f"1.{'0' * 5000}.2.3")],
         "4539 5787 6362 1486": [("card", "4539 5787 6362 1486")],
         "look at the dot on the page, one two three": [],
     }
@@ -298,3 +308,18 @@ def test_trained_text_is_read_at_the_positions_of_the_mask(spark):
     read = [[t.trained for t in df.select(chat.read_turns(chat.F.col("formatted"), chat.F.col("loss")).alias("t")).first().t]
             for df in (made, moved)]
     assert read == [[None, "yes 漢😀 sir", None, "no"], [None, "es 漢😀 sir<", None, "o<"]]
+
+
+def test_one_step_encodes_and_restores(docs, none):
+    model = default_tokenizer("piece_bpe_32k.model")
+    plain = sentencepiece.SentencePieceProcessor(model_file=model)
+    got = pieces.encode_and_check(docs, model).collect()
+    assert len(got) == docs.count() and all(r.encoded.restored for r in got)
+    assert all(r.encoded.piece_ids == plain.encode(r.text or "") for r in got)
+    assert pieces.encode_and_check(none, model).count() == 0
+
+
+def test_window_over_one_very_long_run_of_letters():
+    model = default_tokenizer("piece_bpe_32k.model")
+    text = "".join(WORDS[i * i % len(WORDS)] for i in range(4000))
+    assert pieces.Pieces(read_vocabulary(model)).encode(text).tolist() == sentencepiece.SentencePieceProcessor(model_file=model).encode(text)
