@@ -77,6 +77,9 @@ def linked(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
 
 def align(a: list[int], b: list[int], lengths_a: list[int], lengths_b: list[int]) -> Window:
     """Align two id sequences over the same bytes; ``lengths`` are the tokens' bytes."""
+    if len(a) == 1 or len(b) == 1:  # then no place inside is shared
+        pairs, times = linked(a, b)
+        return Window(f"{','.join(map(str, a))}|{','.join(map(str, b))}", 1, array("q", pairs).tobytes(), array("q", times).tobytes())
     groups, pairs, times = [], array("q"), array("q")
     i = j = k = m = ahead = 0  # ahead: bytes by which a is ahead of b
     while k < len(a) or m < len(b):
