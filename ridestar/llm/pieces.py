@@ -32,7 +32,7 @@ from ridestar.llm.tables import read_table
 
 SPACE = "▁"
 #: Memory for words that a worker has seen, and pairs of pieces whose test it remembers, about as large.
-REMEMBERED_BYTES, REMEMBERED = 80_000_000, 300_000
+REMEMBERED_BYTES, REMEMBERED = 160_000_000, 1_000_000
 LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]")
 # Spaces with what follows them, and the same with Latin letters apart from everything else.
 CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
