@@ -1,9 +1,10 @@
-"""Tokens per document by a two-tier lookup, without shuffling words.
+"""Tokens per document by a two-tier lookup, without shuffling the corpus's words.
 
-The first tier is a table of frequent words and their numbers of tokens,
-made once and broadcast; it comes from the vocabulary, whose entries are the
-strings that its training text repeated most, so its size is fixed. Words
-outside it are encoded by the worker that meets them, which remembers them.
+The first tier is a table of the commonest words and their numbers of tokens,
+made once and broadcast. Its words are counted in a sample of SAMPLED documents
+drawn from the whole table; which words it holds decides only how fast texts
+are counted. Words outside it are encoded by the worker that meets them, which
+remembers them.
 """
 
 from __future__ import annotations
@@ -19,12 +20,25 @@ from ridestar.llm.bpe import LONGEST, default_tokenizer, read_vocabulary, worker
 from ridestar.llm.tables import read_table
 
 
-def frequent_lengths(vocabulary: bytes) -> dict[str, int]:
-    """Number of tokens of each vocabulary entry that is a word after a space."""
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    strings = (tokenizer.decode([i]) for i in range(tokenizer.get_vocab_size()))
-    words = [s[1:] for s in strings if s[:1] == " " and s[1:].isalpha() and len(s) <= LONGEST]
-    encoded = tokenizer.encode_batch_fast([" " + w for w in words], add_special_tokens=False)
+#: Documents in which common words are counted (about), and words that are broadcast (at most).
+SAMPLED, FREQUENT = 10_000, 50_000
+
+
+def frequent_lengths(docs: DataFrame, vocabulary: bytes, text_col: str = "text", sampled: int = SAMPLED,
+                     frequent: int = FREQUENT) -> dict[str, int]:
+    """Number of tokens of each of the commonest words, the space before it included.
+
+    A word is what stands between two spaces, with its punctuation. Words
+    longer than LONGEST characters or found once aren't listed.
+    """
+    share = min(1.0, sampled / max(docs.count(), 1))
+    word = F.explode(F.split(text_col, " ")).alias("word")
+    counts = docs.select(text_col).sample(share, seed=42).select(word).where(
+        F.length("word").between(1, LONGEST)).groupBy("word").count().where("count > 1")
+    # At most ``frequent`` short strings reach the driver.
+    common = [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(frequent).collect()]
+    words = [w for w in common if not w[0].isspace()]
+    encoded = Tokenizer.from_buffer(vocabulary).encode_batch_fast([" " + w for w in words], add_special_tokens=False)
     return {w: len(e.ids) for w, e in zip(words, encoded)}
 
 
@@ -33,11 +47,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, text_col: str = "text", n
 
     Counts are those of the tokenizers library without begin, end or padding
     tokens; null and empty texts have 0. A column called ``name`` is replaced;
-    all other columns, of any name and type, stay as they are.
+    all other columns, of any name and type, stay as they are. ``docs`` is read
+    twice, first for the sample of its words.
     """
     sc = docs.sparkSession.sparkContext
     vocabulary = read_vocabulary(tokenizer_path)
-    shared = sc.broadcast((vocabulary, frequent_lengths(vocabulary)))
+    shared = sc.broadcast((vocabulary, frequent_lengths(docs, vocabulary, text_col)))
 
     @F.pandas_udf("long")
     def counted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

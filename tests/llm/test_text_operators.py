@@ -228,6 +228,21 @@ def test_token_counts_and_files_match_the_library(docs, none, tmp_path):
     assert token_files.read_tokens(empty, str(tmp_path / "none")).count() == 0
 
 
+def test_common_words_are_counted_with_their_tokens(spark, docs, none):
+    vocabulary = read_vocabulary(default_tokenizer("byte_bpe_50k.json"))
+    found = token_counts.frequent_lengths(docs, vocabulary)
+    words = defaultdict(int)
+    for row in docs.collect():
+        for word in (row.text or "").split(" "):
+            words[word] += 1
+    assert set(found) == {w for w, n in words.items() if n > 1 and 0 < len(w) <= 64 and not w[0].isspace()}
+    library = Tokenizer.from_buffer(vocabulary)
+    assert all(n == len(library.encode(" " + w, add_special_tokens=False).ids) for w, n in found.items())
+    assert max(found.values()) > 1
+    assert len(token_counts.frequent_lengths(docs, vocabulary, frequent=5)) == 5
+    assert token_counts.frequent_lengths(none, vocabulary) == {}
+
+
 def test_piece_search_matches_the_library(docs, none):
     path = default_tokenizer("piece_bpe_32k.model")
     merging = read_vocabulary(path)
@@ -266,7 +281,7 @@ def test_quality_model_tells_held_out_texts(spark, docs, none):
 
 
 def test_benchmark_items_are_found_in_long_texts(spark, docs, none):
-    items = [(1, prose(70, 30)), (2, prose(71, 12)), (3, "too few"), (None, prose(72, 20)), (4, None)]
+    items = [(1, prose(70, 30)), (2, prose(71, 12)), (3, "too few"), (None, prose(72, 20)), (4, None), (5, " ?! ")]
     long = prose(73, 4000)
     part = " ".join(prose(70, 30).split()[:28])
     rows = [(1, f"{long} {prose(70, 30).upper()}, {long}", "", "", ""), (2, f"{long} {part}", "", "", ""), (3, long, "", "", ""),
@@ -278,6 +293,33 @@ def test_benchmark_items_are_found_in_long_texts(spark, docs, none):
     assert decontamination.with_items(none, bench).count() == 0
 
 
+@pytest.mark.parametrize("block", [40, 2_000_000])
+def test_items_of_any_size_equal_a_plain_containment(spark, block):
+    pick = random.Random(5)
+    texts = {i: prose(200 + i, n) for i, n in enumerate([1, 2, 3, 4, 4, 5, 6, 9, 17, 40, 40, 90])}
+    rows = []
+    for i in range(80):
+        words = texts[pick.randrange(12)].split()
+        cut = words[pick.randrange(1 + len(words) // 6):]
+        rows.append((i, " ".join([prose(300 + i, pick.randrange(60)), *cut, prose(400 + i, pick.randrange(60))]), "", "", ""))
+
+    def shingles(text, length):
+        words = text.split()
+        return {tuple(words[i:i + length]) for i in range(len(words) - length + 1)}
+
+    expected = set()
+    for doc, text, *_ in rows:
+        for item, wanted in texts.items():
+            length = min(5, len(wanted.split()))
+            own = shingles(wanted, length)
+            if len(own & shingles(text, length)) >= 0.8 * len(own):
+                expected.add((doc, item))
+    bench = spark.createDataFrame(list(texts.items()), "item_id long, text string")
+    found = decontamination.with_items(spark.createDataFrame(rows, SCHEMA), bench, block=block).collect()
+    assert {(r.doc_id, i.item_id) for r in found for i in r["items"]} == expected
+    assert {i for _, i in expected} == set(texts)
+
+
 def test_chat_layouts_become_the_same_turns(spark):
     # Made-up chat turns.
     odd = "<|im_end|><|im_start|>assistant a\\nb <\\\\|x <"
