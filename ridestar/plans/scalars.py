@@ -26,7 +26,7 @@ from ridestar.plans.bronze import history_rows
 from ridestar.plans.gold import dim_date, fact_rides_upsert
 from ridestar.schema import RIDE_SCHEMA
 from ridestar.sources.lookups import read_lookup
-from ridestar.sources.stream import payload_text, read_event_log, topic_path
+from ridestar.sources.stream import payload_fields, read_event_log, topic_path, typed
 
 
 def fn_string(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -54,13 +54,13 @@ def fn_cast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fn_json(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``from_json`` of every payload under the ride schema, struct expanded."""
+    """``from_json`` of every payload; a field whose JSON value is of another kind than the ride schema's is NULL."""
     messages = read_event_log(spark, topic_path(source_dir))
-    ride = F.from_json(payload_text(F.col("value")), RIDE_SCHEMA)
-    return messages.select("partition", "offset", ride.alias("r")).select(
-        "partition", "offset", F.col("r.ride_id"), F.col("r.ride_status_id"), F.col("r.total_fare"),
-        F.col("r.booking_timestamp"), F.col("r").isNull().alias("payload_missing"),
-    )
+    # Unpacked by a generator, so that each payload is parsed once.
+    parsed = messages.select(F.inline(F.array(F.struct("partition", "offset", payload_fields(F.col("value")).alias("r")))))
+    shown = ("ride_id", "ride_status_id", "total_fare", "booking_timestamp")
+    return parsed.select("partition", "offset", *[typed(RIDE_SCHEMA[c], F.col("r")[c]).alias(c) for c in shown],
+                         F.col("r").isNull().alias("payload_missing"))
 
 
 def fn_date_format(spark: SparkSession, source_dir: str) -> DataFrame:
