@@ -25,7 +25,7 @@ from ridestar.schema import (
     FACT_EXTRA_COLUMNS,
     LOOKUPS,
     PASSENGER_DIM,
-    SILVER_COLUMNS,
+    STAGING_COLUMNS,
     VEHICLE_DIM,
 )
 from ridestar.plans.sql_builders import half_up as _half_up, silver_ctes as _silver_ctes
@@ -38,7 +38,8 @@ CALENDAR_END = "2027-12-31"
 
 def fact_order() -> list:
     """Which observation of a ride wins: latest event time, then latest
-    arrival, then a row hash so the choice is repeatable."""
+    arrival, then a hash of the delivered values, so the choice is repeatable
+    and doesn't depend on labels that may arrive late."""
     return [F.col("ride_event_ts").desc()] + arrival_order() + [F.col("_fp").desc()]
 
 
@@ -50,7 +51,7 @@ def latest_observations(silver: DataFrame) -> DataFrame:
     """One silver row per ride id, the one with the greatest event time, and its hash ``_fp``."""
     keyed = silver.withColumn("ride_event_ts", ride_event_ts()).where(
         F.col("ride_id").isNotNull() & F.col("ride_event_ts").isNotNull()
-    ).withColumn("_fp", row_fingerprint(SILVER_COLUMNS))
+    ).withColumn("_fp", row_fingerprint(STAGING_COLUMNS))
     return latest_per_key(keyed, ["ride_id"], fact_order())
 
 
@@ -118,7 +119,7 @@ def _observations(silver: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     return silver.select(
         key, *attrs, F.col("booking_timestamp").alias("effective_ts"),
         "source", "kafka_timestamp", "partition", "offset",
-        row_fingerprint(SILVER_COLUMNS).alias("_fp"),
+        row_fingerprint(STAGING_COLUMNS).alias("_fp"),
     )
 
 

@@ -17,7 +17,7 @@ from ridestar.operators.intervals import blocks_around, covering_blocks
 from ridestar.operators.latest import latest_per_key, row_fingerprint
 from ridestar.plans.gold import fact_order
 from ridestar.plans.silver import silver_rides_enrich
-from ridestar.schema import SILVER_COLUMNS
+from ridestar.schema import STAGING_COLUMNS
 from ridestar.sources.stream import read_event_log, topic_path
 
 # Refreshes are numbered by days since 1970; the history comes before all, and a span without end reaches NEVER.
@@ -40,7 +40,7 @@ def winning_spans(silver: DataFrame) -> DataFrame:
     has at most one row per refresh, however often it was delivered.
     """
     state = F.struct("ride_id", F.when(is_completed("ride_status"), utc_date("booking_timestamp")).alias("day"), "total_fare")
-    rows = silver.withColumns({"ride_event_ts": ride_event_ts(), "_fp": row_fingerprint(SILVER_COLUMNS)}).where(
+    rows = silver.withColumns({"ride_event_ts": ride_event_ts(), "_fp": row_fingerprint(STAGING_COLUMNS)}).where(
         F.col("ride_id").isNotNull() & F.col("ride_event_ts").isNotNull()).select(
         "ride_id", "ride_event_ts", "source", "kafka_timestamp", "partition", "offset", "_fp", "booking_timestamp",
         state.alias("state"), refresh_number("kafka_timestamp").alias("since"))

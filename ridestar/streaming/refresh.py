@@ -15,12 +15,13 @@ Layout under ``store_dir``::
     gold/dim_<lookup>, gold/dim_date   rebuilt every run
     quality/v=N              what passed and failed each rule, and how fresh the fact was after it
     erased/v=N               passengers whose personal data must stay out
+    late_lookups/v=N         lookup rows that came after the lookups, for later refreshes
     _checkpoints/live        progress of the topic
 
 The topic is one stream that drains what is pending in micro-batches of at most
 ``max_messages`` and stops. Batch B writes all its tables under its own number
-(version 2B + 2 in gold, after the history's 0; odd ones are rewrites of the layout) and reads only older versions, so
-a batch that is stopped or replayed writes the same rows again in the same
+(in gold ``batch_version(B)``, after the history's 0; numbers in between are
+rewrites of stored rows) and reads only older versions, so a batch that is stopped or replayed writes the same rows again in the same
 place. A version of the fact holds only the booking months the batch touched;
 readers take each month from the newest version that has it.
 
@@ -67,7 +68,7 @@ from ridestar.schema import (
     FACT_COLUMNS,
     LOOKUPS,
     PASSENGER_DIM,
-    SILVER_COLUMNS,
+    STAGING_COLUMNS,
     TOPIC_SCHEMA,
     VEHICLE_DIM,
 )
@@ -76,6 +77,9 @@ from ridestar.sources.history import read_ride_history
 from ridestar.sources.lookups import lookup_labels, read_lookup
 from ridestar.sources.stream import MAX_MESSAGES_PER_BATCH, decode_events, payload_problems, read_event_stream, topic_path
 
+# Versions of gold from one micro-batch to the next: room for rewrites of what is stored.
+VERSIONS_PER_BATCH = 1_000
+
 DIMENSIONS = {"dim_driver": DRIVER_DIM, "dim_passenger": PASSENGER_DIM, "dim_vehicle": VEHICLE_DIM}
 LOOKUP_DIMS = {
     "dim_city": ("map_cities", "city_id", "city_name"),
@@ -136,38 +140,48 @@ def without_erased(rows: DataFrame, erased: DataFrame | None) -> DataFrame:
     return marked.select(*[personal.get(c, c) for c in rows.columns])
 
 
-def _labels(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
+def stored_labels(spark: SparkSession, store: Store) -> dict[str, DataFrame]:
     """Current lookup labels, read from the stored bronze lookups."""
     return {t: lookup_labels(spark.read.parquet(store.path("bronze", "lookups", t)), t) for t in LOOKUPS}
 
 
-def _layer(spark: SparkSession, store: Store, layer: str) -> DataFrame:
+def layer_rows(spark: SparkSession, store: Store, layer: str) -> DataFrame:
     """Staging or silver: the history's rows and those of every micro-batch."""
     history = spark.read.parquet(store.path(layer, "history"))
     return history.unionByName(read_versions(spark, store.path(layer, "live"), history.schema))
 
 
-def _bronze_live(spark: SparkSession, store: Store) -> DataFrame:
+def bronze_live(spark: SparkSession, store: Store) -> DataFrame:
     schema = decode_events(spark.createDataFrame([], TOPIC_SCHEMA)).schema
     return read_versions(spark, store.path("bronze", "live"), schema)
 
 
-def _build_dimension(silver: DataFrame, spec) -> DataFrame:
+def build_dimension(silver: DataFrame, spec) -> DataFrame:
     key, tracked, untracked = spec
     observations = silver.select(
         key, *tracked, *untracked, F.col("booking_timestamp").alias("effective_ts"),
-        "source", "kafka_timestamp", "partition", "offset", row_fingerprint(SILVER_COLUMNS).alias("_fp"))
+        "source", "kafka_timestamp", "partition", "offset", row_fingerprint(STAGING_COLUMNS).alias("_fp"))
     return scd2_history(observations, key, tracked, untracked, arrival_order() + [F.col("_fp").desc()])
 
 
 # ------------------------------------------------------------ the stored fact
 
-def _month() -> F.Column:
+def batch_version(batch: int) -> int:
+    """The gold version that a micro-batch writes."""
+    return VERSIONS_PER_BATCH * (batch + 1)
+
+
+def next_rewrite(spark: SparkSession, store: Store) -> int:
+    """The gold version for a rewrite of stored rows: after all others, before the next micro-batch."""
+    return current_version(spark, store.path("gold", "fact_rides", "months")) + 1
+
+
+def booking_month() -> F.Column:
     """Partition of a fact row: UTC booking month, or 'none' without a booking time."""
     return F.coalesce(F.date_format("booking_date", "yyyy-MM"), F.lit("none"))
 
 
-def _write_fact(rows: DataFrame, root: str, version: int, months: list[str]) -> None:
+def write_fact(rows: DataFrame, root: str, version: int, months: list[str]) -> None:
     """Write the fact rows of ``months`` as one version.
 
     ``rows`` holds all rides of these months. The version counts once the list
@@ -176,7 +190,7 @@ def _write_fact(rows: DataFrame, root: str, version: int, months: list[str]) ->
     are sorted by booking date and pickup city, so a file covers few days.
     """
     spark = rows.sparkSession
-    (rows.withColumn("_month", _month()).repartitionByRange("_month", *FACT_CLUSTERING)
+    (rows.withColumn("_month", booking_month()).repartitionByRange("_month", *FACT_CLUSTERING)
      .sortWithinPartitions("_month", *FACT_CLUSTERING)
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_month").parquet(f"{root}/v={version}"))
     listed = spark.createDataFrame([(m,) for m in months], "month string")
@@ -198,7 +212,7 @@ def fact_months(spark: SparkSession, store: Store, before: int | None = None) ->
     return [r["last"] for r in listed.groupBy("month").agg(F.max_by(F.struct("*"), "v").alias("last")).collect()]
 
 
-def _read_stored_fact(spark: SparkSession, store: Store, before: int | None = None,
+def stored_fact_rows(spark: SparkSession, store: Store, before: int | None = None,
                       only: Callable[[str], bool] = lambda month: True) -> DataFrame:
     """Stored fact rows with their arrival columns, of the months that ``only`` accepts.
 
@@ -214,23 +228,39 @@ def _read_stored_fact(spark: SparkSession, store: Store, before: int | None = No
 def read_fact(spark: SparkSession, store: Store, start: str | None = None, end: str | None = None) -> DataFrame:
     """The stored ride fact; of a range of booking dates, only the months and files that can hold it are read."""
     if start is None or end is None:
-        return _read_stored_fact(spark, store).select(*FACT_COLUMNS)
-    rows = _read_stored_fact(spark, store, only=lambda month: start[:7] <= month <= end[:7])
+        return stored_fact_rows(spark, store).select(*FACT_COLUMNS)
+    rows = stored_fact_rows(spark, store, only=lambda month: start[:7] <= month <= end[:7])
     return rows.select(*FACT_COLUMNS).where(F.col("booking_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
 # ------------------------------------------------------------ steps
 
 def load_lookups(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
-    """Store every lookup as delivered and rebuild the lookup dimensions and calendar."""
+    """Store every lookup as delivered, with late rows it lacks, and rebuild the lookup dimensions and calendar."""
+    late = read_current(spark, store.path("late_lookups"))
     for table in LOOKUPS:
-        read_lookup(spark, cfg.source_dir, table).write.mode("overwrite").parquet(
+        with_late_rows(read_lookup(spark, cfg.source_dir, table), late, table).write.mode("overwrite").parquet(
             store.path("bronze", "lookups", table))
+    store_lookup_dimensions(spark, store)
+    dim_date(spark).write.mode("overwrite").parquet(store.path("gold", "dim_date"))
+
+
+def with_late_rows(lookup: DataFrame, late: DataFrame | None, table: str) -> DataFrame:
+    """A lookup and those rows of ``late`` (``lookup``, ``id``, ``label``) whose id it lacks."""
+    if late is None:
+        return lookup
+    _, id_col, label_col = LOOKUPS[table]
+    missing = late.where(F.col("lookup") == table).join(lookup.select(F.col(id_col).cast("bigint").alias("id")), "id", "left_anti")
+    return lookup.unionByName(missing.select(F.col("id").cast(lookup.schema[id_col].dataType).alias(id_col), F.col("label").alias(label_col)),
+                              allowMissingColumns=True)
+
+
+def store_lookup_dimensions(spark: SparkSession, store: Store) -> None:
+    """Rebuild the lookup dimensions from the stored lookups."""
     for dim, (table, id_name, label_name) in LOOKUP_DIMS.items():
         lookup = spark.read.parquet(store.path("bronze", "lookups", table))
         lookup_dimension(lookup, table, id_name, label_name).write.mode("overwrite").parquet(
             store.path("gold", dim))
-    dim_date(spark).write.mode("overwrite").parquet(store.path("gold", "dim_date"))
 
 
 def erased_passengers(spark: SparkSession, store: Store) -> DataFrame | None:
@@ -248,7 +278,7 @@ def backfill_history(spark: SparkSession, cfg: RefreshConfig, store: Store) -> N
     once("bronze", lambda: delivered.where(F.size(failed_rules()) == 0))
     once("rejects", lambda: delivered.withColumn("failed_rules", failed_rules()).where(F.size("failed_rules") > 0))
     once("staging", lambda: history_as_observations(spark.read.parquet(store.path("bronze", "history"))))
-    once("silver", lambda: enrich(spark.read.parquet(store.path("staging", "history")), _labels(spark, store)))
+    once("silver", lambda: enrich(spark.read.parquet(store.path("staging", "history")), stored_labels(spark, store)))
     if current_version(spark, store.path("gold", "fact_rides", "months")) is None:
         bronze = spark.read.parquet(store.path("bronze", "history")).select("ride_id", "total_fare").unionByName(
             spark.read.parquet(store.path("rejects", "history")).select("ride_id", "total_fare"))
@@ -269,7 +299,7 @@ def log_version(spark: SparkSession, store: Store, version: int, bronze: DataFra
     tallies = rule_tally(bronze.withColumn("refresh_date", day), rules).unionByName(
         rule_tally(silver.withColumn("refresh_date", utc_date("kafka_timestamp")), pickup))
     rides = silver.where(F.col("ride_id").isNotNull()).select("ride_id").distinct()
-    twice = _read_stored_fact(spark, store, before=version + 1).join(rides, "ride_id", "left_semi").groupBy("ride_id").count().agg(
+    twice = stored_fact_rows(spark, store, before=version + 1).join(rides, "ride_id", "left_semi").groupBy("ride_id").count().agg(
         F.coalesce(F.max("count") > 1, F.lit(False)).alias("twice"))
     failed = twice.scalar().cast("bigint")
     unique = bronze.select(day.alias("refresh_date")).distinct().select(
@@ -289,15 +319,15 @@ def update_gold(spark: SparkSession, cfg: RefreshConfig, store: Store, silver: D
     root = store.path("gold", "fact_rides")
     new = fact_from_silver(silver, ARRIVAL_COLUMNS).persist()
     try:
-        old = _read_stored_fact(spark, store, before=version)
+        old = stored_fact_rows(spark, store, before=version)
         # Months holding these rides now, and months they land in.
-        held = old.join(new.select("ride_id"), "ride_id", "left_semi").select(_month().alias("_month"))
-        months = [r["_month"] for r in held.union(new.select(_month())).distinct().collect()]
+        held = old.join(new.select("ride_id"), "ride_id", "left_semi").select(booking_month().alias("_month"))
+        months = [r["_month"] for r in held.union(new.select(booking_month())).distinct().collect()]
         if months or version == 0:
-            before = _read_stored_fact(spark, store, before=version, only=lambda month: month in months)
-            _write_fact(latest_per_key(before.unionByName(new), ["ride_id"], fact_order()), root, version, months)
+            before = stored_fact_rows(spark, store, before=version, only=lambda month: month in months)
+            write_fact(latest_per_key(before.unionByName(new), ["ride_id"], fact_order()), root, version, months)
         if months and version:
-            after = _read_stored_fact(spark, store, before=version + 1, only=lambda month: month in months)
+            after = stored_fact_rows(spark, store, before=version + 1, only=lambda month: month in months)
             publish(change_feed(before.select(*FACT_COLUMNS), after.select(*FACT_COLUMNS), "ride_id"),
                     store.path("gold", "fact_changes"), version=version)
     finally:
@@ -308,10 +338,10 @@ def update_gold(spark: SparkSession, cfg: RefreshConfig, store: Store, silver: D
         key, table = spec[0], store.path("gold", name)
         kept = read_current(spark, table, before=version)
         if kept is None:
-            publish(_build_dimension(silver, spec), table, version=version)
+            publish(build_dimension(silver, spec), table, version=version)
             continue
         keys = silver.where(F.col(key).isNotNull()).select(key).distinct()
-        rebuilt = _build_dimension(_layer(spark, store, "silver").join(keys, key, "left_semi"), spec)
+        rebuilt = build_dimension(layer_rows(spark, store, "silver").join(keys, key, "left_semi"), spec)
         publish(kept.join(keys, key, "left_anti").unionByName(rebuilt), table, version=version)
 
 
@@ -325,9 +355,9 @@ def ingest_batch(spark: SparkSession, cfg: RefreshConfig, store: Store, messages
         publish(cleared_payloads(payload_problems(messages).where(F.col("problem").isNotNull()), erased),
                 store.path("quarantine"), version=batch)
         publish(live_as_observations(spark.read.parquet(store.path("bronze", "live", f"v={batch}"))), store.path("staging", "live"), version=batch)
-        publish(enrich(spark.read.parquet(store.path("staging", "live", f"v={batch}")), _labels(spark, store)),
+        publish(enrich(spark.read.parquet(store.path("staging", "live", f"v={batch}")), stored_labels(spark, store)),
                 store.path("silver", "live"), version=batch)
-        update_gold(spark, cfg, store, spark.read.parquet(store.path("silver", "live", f"v={batch}")), 2 * batch + 2, decoded)
+        update_gold(spark, cfg, store, spark.read.parquet(store.path("silver", "live", f"v={batch}")), batch_version(batch), decoded)
     finally:
         decoded.unpersist()
 
@@ -389,10 +419,9 @@ def recluster_fact(spark: SparkSession, store: Store) -> None:
     Upserts leave a month in the files of the last batch that touched it;
     after this, few files cover each range of days again.
     """
-    latest = current_version(spark, store.path("gold", "fact_rides", "months"))
-    if latest % 2 == 0:  # an odd version is such a rewrite already
-        months = [m["month"] for m in fact_months(spark, store)]
-        _write_fact(_read_stored_fact(spark, store), store.path("gold", "fact_rides"), latest + 1, months)
+    months = fact_months(spark, store)
+    if len({m["v"] for m in months}) > 1:  # a single version is in order already
+        write_fact(stored_fact_rows(spark, store), store.path("gold", "fact_rides"), next_rewrite(spark, store), [m["month"] for m in months])
 
 
 def table_counts(spark: SparkSession, store: Store) -> DataFrame:
@@ -401,9 +430,9 @@ def table_counts(spark: SparkSession, store: Store) -> DataFrame:
     tables = {
         "bronze_lookups": lookups,
         "bronze_history": spark.read.parquet(store.path("bronze", "history")),
-        "bronze_live": _bronze_live(spark, store),
-        "staging": _layer(spark, store, "staging"),
-        "silver": _layer(spark, store, "silver"),
+        "bronze_live": bronze_live(spark, store),
+        "staging": layer_rows(spark, store, "staging"),
+        "silver": layer_rows(spark, store, "silver"),
         "fact_rides": read_fact(spark, store),
         **{name: read_current(spark, store.path("gold", name)) for name in DIMENSIONS},
         **{name: spark.read.parquet(store.path("gold", name)) for name in LOOKUP_DIMS},

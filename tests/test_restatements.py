@@ -10,14 +10,14 @@ from ridestar.functions.rides import ride_event_ts
 from ridestar.operators.latest import row_fingerprint
 from ridestar.plans.restatements import HISTORY, fact_freshness, freshness, refresh_number, restated_days, revenue_restatements, winning_spans
 from ridestar.plans.silver import silver_rides_enrich
-from ridestar.schema import SILVER_COLUMNS
+from ridestar.schema import SILVER_COLUMNS, STAGING_COLUMNS
 
 COMPLETED = {"completed", "complete", "finished"}
 
 
 def rebuilt(silver, numbers):
     """For each refresh number in order: the fact as ``{ride_id: observation}``."""
-    rows = silver.select("*", ride_event_ts().alias("ts"), row_fingerprint(SILVER_COLUMNS).alias("fp"), refresh_number("kafka_timestamp").alias("number")).collect()
+    rows = silver.select("*", ride_event_ts().alias("ts"), row_fingerprint(STAGING_COLUMNS).alias("fp"), refresh_number("kafka_timestamp").alias("number")).collect()
     least = datetime.min
     best = {}
     for number in sorted(numbers):

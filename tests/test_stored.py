@@ -73,7 +73,7 @@ def test_replayed_batch_changes_nothing(spark, config, store):
     before = tables()
     last = committed_versions(spark, store.path("silver", "live"))[-1]
     silver = spark.read.parquet(store.path("silver", "live", f"v={last}"))
-    refresh.update_gold(spark, config, store, silver, 2 * last + 2)
+    refresh.update_gold(spark, config, store, silver, refresh.batch_version(last))
     assert tables() == before
 
 
@@ -129,7 +129,7 @@ def test_erased_passengers_stay_erased(spark, source, config, store, monkeypatch
     wanted = rows(fact.withColumn("passenger_id", F.when(F.col("passenger_id") != "PC000001", F.col("passenger_id"))))
 
     # The first run stops while it rewrites a folder; the second finishes.
-    finish, calls = erasure._finish_rewrite, []
+    finish, calls = erasure.finish_rewrite, []
 
     def stops(spark, store):
         calls.append(1)
@@ -137,7 +137,7 @@ def test_erased_passengers_stay_erased(spark, source, config, store, monkeypatch
             raise RuntimeError("stopped for the test")
         finish(spark, store)
 
-    monkeypatch.setattr(erasure, "_finish_rewrite", stops)
+    monkeypatch.setattr(erasure, "finish_rewrite", stops)
     with pytest.raises(RuntimeError):
         erasure.erase_passengers(spark, store, ["PC000001", "nobody"])
     monkeypatch.undo()
