@@ -9,6 +9,7 @@ Layout under ``store_dir``::
     bronze|staging|silver/live/v=B     what micro-batch B added
     rejects/history, rejects/live/v=B  records that the bronze rules dropped, with the rules they failed
     quarantine/v=B           messages whose payload is not a usable ride
+    repairs/v=N              rows from quarantined messages that could be repaired
     gold/fact_rides/v=N/_month=M       ride fact by booking month, ordered by date and pickup city
     gold/fact_changes/v=N    what version N changed in the fact, row by row
     gold/dim_*/v=N           history dimensions
@@ -268,6 +269,22 @@ def erased_passengers(spark: SparkSession, store: Store) -> DataFrame | None:
     return read_current(spark, store.path("erased"))
 
 
+def stored_repairs(spark: SparkSession, store: Store) -> DataFrame | None:
+    """Ride rows made from quarantined messages, if any."""
+    root = store.path("repairs")
+    paths = [f"{root}/v={v}" for v in committed_versions(spark, root)]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def with_repairs(rides: DataFrame, repairs: DataFrame | None) -> DataFrame:
+    """Decoded messages, with the repaired row for each that has one, so that a second delivery undoes no repair."""
+    if repairs is None:
+        return rides
+    place = ["topic", "partition", "offset"]
+    again = repairs.join(rides.select(*place), place, "left_semi").dropDuplicates(place)
+    return rides.join(repairs, place, "left_anti").select(*rides.columns).unionByName(again.select(*rides.columns))
+
+
 def backfill_history(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
     """Load the historical export once; later runs find it committed and skip it."""
     def once(layer: str, make: Callable[[], DataFrame]) -> None:
@@ -348,7 +365,7 @@ def update_gold(spark: SparkSession, cfg: RefreshConfig, store: Store, silver: D
 def ingest_batch(spark: SparkSession, cfg: RefreshConfig, store: Store, messages: DataFrame, batch: int) -> None:
     """Take one micro-batch of messages through every layer."""
     erased = erased_passengers(spark, store)
-    decoded = without_erased(decode_events(messages), erased).withColumn("failed_rules", failed_rules()).persist()
+    decoded = without_erased(with_repairs(decode_events(messages), stored_repairs(spark, store)), erased).withColumn("failed_rules", failed_rules()).persist()
     try:
         publish(decoded.where(F.size("failed_rules") == 0).drop("failed_rules"), store.path("bronze", "live"), version=batch)
         publish(decoded.where(F.size("failed_rules") > 0), store.path("rejects", "live"), version=batch)
