@@ -4,8 +4,10 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from ridestar.operators.layout import committed_versions
 from ridestar.plans.gold import (
     dim_driver_from_silver,
     dim_passenger_from_silver,
@@ -13,6 +15,7 @@ from ridestar.plans.gold import (
     fact_rides_upsert,
 )
 from ridestar.plans.silver import silver_rides_enrich
+from ridestar.streaming import refresh as steps
 from ridestar.streaming.refresh import RefreshConfig, Store, read_table, refresh, update_gold
 
 
@@ -95,3 +98,28 @@ def test_empty_topic_month_change_and_replay(spark, data_dir, scratch_dir):
     assert first[0] == ["2030-02-05"]
     update_gold(spark, cfg, Store(store), booked("2030-02-05"), 4)
     assert stored() == first
+
+
+def test_micro_batches_reach_gold_together_after_a_stop(spark, data_dir, scratch_dir, monkeypatch):
+    src = os.path.join(data_dir, "sf0.001")
+    cfg = RefreshConfig(source_dir=src, store_dir=os.path.join(scratch_dir, "store"), max_messages=150, dimensions=False)
+    store, log = Store(cfg.store_dir), steps.log_version
+
+    def stops(spark, store, version, *rest):
+        if version:
+            raise RuntimeError("stopped for the test")
+        log(spark, store, version, *rest)
+
+    monkeypatch.setattr(steps, "log_version", stops)
+    with pytest.raises(RuntimeError):
+        steps.update(spark, cfg)
+    monkeypatch.undo()
+    steps.update(spark, cfg)
+    batches = committed_versions(spark, store.path("bronze", "live"))
+    assert len(batches) > 1
+    # However many micro-batches came, the fact was merged once for all of them.
+    merged = [0, steps.batch_version(batches[-1])]
+    assert committed_versions(spark, store.path("gold", "fact_rides", "months")) == merged
+    assert committed_versions(spark, store.path("quality")) == merged
+    _same(read_table(spark, cfg.store_dir, "fact_rides"), fact_rides_upsert(spark, src))
+    assert steps.layer_rows(spark, store, "silver").count() == silver_rides_enrich(spark, src).count()
