@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridestar.operators.layout import committed_versions
+from ridestar.plans.bronze import ride_stream_ingest
 from ridestar.plans.gold import (
     dim_driver_from_silver,
     dim_passenger_from_silver,
@@ -123,3 +124,28 @@ def test_micro_batches_reach_gold_together_after_a_stop(spark, data_dir, scratch
     assert committed_versions(spark, store.path("quality")) == merged
     _same(read_table(spark, cfg.store_dir, "fact_rides"), fact_rides_upsert(spark, src))
     assert steps.layer_rows(spark, store, "silver").count() == silver_rides_enrich(spark, src).count()
+
+
+def test_received_messages_reach_bronze_after_a_stop(spark, data_dir, scratch_dir, monkeypatch):
+    src = os.path.join(data_dir, "sf0.001")
+    cfg = RefreshConfig(source_dir=src, store_dir=os.path.join(scratch_dir, "store"), max_messages=60, dimensions=False)
+    store, write = Store(cfg.store_dir), steps.publish_versions
+
+    def stops(rows, root, versions):
+        if root.endswith("bronze/live"):
+            raise RuntimeError("stopped for the test")
+        write(rows, root, versions)
+
+    monkeypatch.setattr(steps, "publish_versions", stops)
+    with pytest.raises(RuntimeError):
+        steps.update(spark, cfg)
+    monkeypatch.undo()
+    # All micro-batches were taken in before any was decoded.
+    received = committed_versions(spark, store.path("received"))
+    assert len(received) > 2 and not committed_versions(spark, store.path("bronze", "live"))
+    steps.update(spark, cfg)
+    for table in ("quarantine", "rejects/live", "bronze/live"):
+        assert committed_versions(spark, store.path(table)) == received
+    assert spark.read.parquet(store.path("received")).isEmpty()
+    bronze = steps.bronze_live(spark, store)
+    _same(bronze, ride_stream_ingest(spark, src).select(*bronze.columns))
