@@ -68,6 +68,10 @@ def test_quality_log_adds_up_to_the_report(spark, source, store):
     assert rejects.where(F.size("failed_rules") == 0).isEmpty() and not rejects.isEmpty()
 
 
+def test_first_update_builds_each_dimension_once(spark, store):
+    assert all(committed_versions(spark, store.path("gold", name)) == [0] for name in refresh.DIMENSIONS)
+
+
 def test_replayed_batch_changes_nothing(spark, config, store):
     tables = lambda: (rows(refresh.table_counts(spark, store)), rows(stored.quality_log(spark, store)), rows(stored.changes_since_history(spark, store)))
     before = tables()
