@@ -42,6 +42,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -67,9 +68,11 @@ from ridestar.plans.gold import (
     ARRIVAL_COLUMNS,
     FACT_CLUSTERING,
     dim_date,
+    fact_columns,
     fact_from_silver,
     fact_order,
     lookup_dimension,
+    timed_observations,
 )
 from ridestar.plans.silver import enrich
 from ridestar.schema import (
@@ -349,21 +352,19 @@ def update_gold(spark: SparkSession, cfg: RefreshConfig, store: Store, silver: D
     the version is also logged.
     """
     root = store.path("gold", "fact_rides")
-    new = fact_from_silver(silver, ARRIVAL_COLUMNS).persist()
-    try:
-        old = stored_fact_rows(spark, store, before=version)
-        # Months holding these rides now, and months they land in.
-        held = old.join(new.select("ride_id"), "ride_id", "left_semi").select(booking_month().alias("_month"))
-        months = [r["_month"] for r in held.union(new.select(booking_month())).distinct().collect()]
-        if months or version == 0:
-            before = stored_fact_rows(spark, store, before=version, only=lambda month: month in months)
-            write_fact(latest_per_key(before.unionByName(new), ["ride_id"], fact_order()), root, version, months)
-        if months and version:
-            after = stored_fact_rows(spark, store, before=version + 1, only=lambda month: month in months)
-            publish(change_feed(before.select(*FACT_COLUMNS), after.select(*FACT_COLUMNS), "ride_id"),
-                    store.path("gold", "fact_changes"), version=version)
-    finally:
-        new.unpersist()
+    # Not yet one row per ride: the merge picks the latest among these and the stored rows at once.
+    new = fact_columns(timed_observations(silver), ARRIVAL_COLUMNS)
+    old = stored_fact_rows(spark, store, before=version)
+    # Months holding these rides now, and months they may land in.
+    held = old.join(new.select("ride_id"), "ride_id", "left_semi").select(booking_month().alias("_month"))
+    months = [r["_month"] for r in held.union(new.select(booking_month())).distinct().collect()]
+    if months or version == 0:
+        before = stored_fact_rows(spark, store, before=version, only=lambda month: month in months)
+        write_fact(latest_per_key(before.unionByName(new), ["ride_id"], fact_order()), root, version, months)
+    if months and version:
+        after = stored_fact_rows(spark, store, before=version + 1, only=lambda month: month in months)
+        publish(change_feed(before.select(*FACT_COLUMNS), after.select(*FACT_COLUMNS), "ride_id"),
+                store.path("gold", "fact_changes"), version=version)
     for name, spec in DIMENSIONS.items() if cfg.dimensions else ():
         key, table = spec[0], store.path("gold", name)
         kept = read_current(spark, table, before=version)
@@ -419,9 +420,9 @@ def staged_live(spark: SparkSession, store: Store, batches: list[int]) -> DataFr
     return live_as_observations(spark.read.parquet(*[store.path("bronze", "live", f"v={b}") for b in batches]))
 
 
-def merge_live(spark: SparkSession, cfg: RefreshConfig, store: Store) -> None:
-    """Take the micro-batches that only bronze has yet through staging and silver into gold, together."""
-    batches = batches_since(spark, store, current_version(spark, store.path("quality")) // VERSIONS_PER_BATCH - 1)
+def merge_live(spark: SparkSession, cfg: RefreshConfig, store: Store, last: int | None = None) -> None:
+    """Take the micro-batches that only bronze has yet, up to ``last``, through staging and silver into gold, together."""
+    batches = batches_since(spark, store, current_version(spark, store.path("quality")) // VERSIONS_PER_BATCH - 1, last)
     if not batches:
         return
     last = batches[-1]
@@ -520,12 +521,21 @@ def table_counts(spark: SparkSession, store: Store) -> DataFrame:
 
 
 def update(spark: SparkSession, cfg: RefreshConfig) -> Store:
-    """Run one triggered update of every stored table."""
+    """Run one triggered update of every stored table.
+
+    The topic is taken into bronze while the history goes through its layers:
+    neither reads what the other writes, and the short jobs of the micro-batches
+    leave most of a cluster idle.
+    """
     store = Store(cfg.store_dir)
-    load_lookups(spark, cfg, store)
-    backfill_history(spark, cfg, store)
-    merge_live(spark, cfg, store)  # what a run that was stopped left in bronze
-    ingest_live(spark, cfg, store)
+    left = current_version(spark, store.path("bronze", "live"))
+    with ThreadPoolExecutor(1) as pool:
+        topic = pool.submit(ingest_live, spark, cfg, store)
+        load_lookups(spark, cfg, store)
+        backfill_history(spark, cfg, store)
+        if left is not None:  # what a run that was stopped left in bronze
+            merge_live(spark, cfg, store, last=left)
+        topic.result()
     merge_live(spark, cfg, store)
     if cfg.dimensions:
         build_missing_dimensions(spark, store)

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -149,3 +150,14 @@ def test_received_messages_reach_bronze_after_a_stop(spark, data_dir, scratch_di
     assert spark.read.parquet(store.path("received")).isEmpty()
     bronze = steps.bronze_live(spark, store)
     _same(bronze, ride_stream_ingest(spark, src).select(*bronze.columns))
+
+
+def test_topic_is_taken_in_beside_the_history(spark, tmp_path, monkeypatch):
+    """The history may take long; the topic's micro-batches don't wait for it."""
+    begun, done = threading.Event(), []
+    monkeypatch.setattr(steps, "load_lookups", lambda *_: None)
+    monkeypatch.setattr(steps, "ingest_live", lambda *_: begun.set())
+    monkeypatch.setattr(steps, "backfill_history", lambda *_: done.append(begun.wait(30)))
+    monkeypatch.setattr(steps, "merge_live", lambda *_, **__: done.append("merge"))
+    steps.update(spark, RefreshConfig("unused", str(tmp_path), dimensions=False))
+    assert done == [True, "merge"]
