@@ -18,8 +18,8 @@ from typing import Any
 from tokenizers import Tokenizer
 
 CUT = re.compile(r" (?=\S)")
-# A Latin word and the marks after it, which are always pre-tokens of their own.
-MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]+)")
+# A Latin word and the marks after it, if any, which are always pre-tokens of their own.
+MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
 #: Pieces that a worker remembers, and the longest of them in characters.
 REMEMBERED, LONGEST = 500_000, 64
 
@@ -35,6 +35,13 @@ def read_vocabulary(path: str) -> bytes:
         return file.read()
 
 
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable ones themselves, others from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class SpaceRun(Exception):
     """Raised for a piece that begins with white space, where a text can't be cut."""
 
@@ -43,7 +50,8 @@ class WordCache(dict):
     """Encoded pieces, each without the space before it.
 
     ``value`` turns a piece's ids into what is kept, which can be added up. Pieces in ``known`` are
-    looked up first; others are encoded on first use. When REMEMBERED pieces
+    looked up first; others are encoded on first use. A word with marks after it
+    is put together from both, so only the word takes room. When REMEMBERED pieces
     are held, they are forgotten and the cache starts anew from ``known``.
     """
 
@@ -51,6 +59,15 @@ class WordCache(dict):
         super().__init__(known or {})
         self.tokenizer, self.value, self.known = tokenizer, value, known or {}
         self.marks: dict[str, Any] = {}
+        self.model = tokenizer.model
+        self.characters = {byte: character for character, byte in byte_characters().items()}
+        self.space = self.characters[ord(" ")]
+
+    def _word(self, word: str) -> Any:
+        """A Latin word is one pre-token with the space before it, so the model takes it as it is."""
+        # Printable ASCII characters stand for themselves.
+        rest = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+        return self.value([token.id for token in self.model.tokenize(self.space + rest)])
 
     def _encoded(self, text: str) -> Any:
         if text not in self.marks:
@@ -63,10 +80,10 @@ class WordCache(dict):
     def __missing__(self, piece: str) -> Any:
         if not piece or piece[0].isspace():
             raise SpaceRun
-        if marked := MARKED.fullmatch(piece):
-            found = self[marked[1]] + self._encoded(marked[2])
-        else:
-            found = self._encoded(" " + piece)
+        marked = MARKED.fullmatch(piece)
+        if marked and marked[2]:
+            return self[marked[1]] + self._encoded(marked[2])
+        found = self._word(piece) if marked else self._encoded(" " + piece)
         if len(piece) <= LONGEST:
             self[piece] = found
         return found

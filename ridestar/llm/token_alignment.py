@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridestar.llm.bpe import LONGEST, BpeEncoder, default_tokenizer, read_vocabulary
+from ridestar.llm.bpe import LONGEST, BpeEncoder, byte_characters, default_tokenizer, read_vocabulary
 from ridestar.llm.tables import read_table, stored
 
 #: Bytes of id tuples and alignments that a worker remembers.
@@ -35,13 +35,6 @@ COMMON_PAIRS = 500_000
 MOST_PAIRS = 1_000
 
 
-def byte_characters() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for: printable ones themselves, others from U+0100 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 def byte_level_strings(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes of every token, by id."""
     codes = byte_characters()

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ridestar.llm import (chat, decontamination, line_rules, personal_data, pieces, quality_model, sharding, simhash,
                           token_counts, token_files)
-from ridestar.llm.bpe import default_tokenizer, read_vocabulary
+from ridestar.llm.bpe import BpeEncoder, default_tokenizer, read_vocabulary
 from ridestar.operators.graph import connected_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string"
@@ -228,6 +228,14 @@ def test_token_counts_and_files_match_the_library(docs, none, tmp_path):
     assert token_files.read_tokens(empty, str(tmp_path / "none")).count() == 0
 
 
+def test_word_with_marks_takes_no_room_of_its_own():
+    encoder = BpeEncoder(read_vocabulary(default_tokenizer("byte_bpe_50k.json")), list)
+    # Made-up words, in ASCII and beyond it.
+    text = "so ouanque, ouanque. ouanque èoieau!? èoieau ŧrôdel; Zzyx x1y, (ouanque) 東京, don't"
+    assert sum(encoder.parts(text), []) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(encoder.words) == {"ouanque", "èoieau", "ŧrôdel", "Zzyx", "x1y,", "(ouanque)", "東京,", "don't"}
+
+
 def test_common_words_are_counted_with_their_tokens(spark, docs, none):
     vocabulary = read_vocabulary(default_tokenizer("byte_bpe_50k.json"))
     found = token_counts.frequent_lengths(docs, vocabulary)
