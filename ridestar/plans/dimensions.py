@@ -14,7 +14,7 @@ from ridestar.plans.gold import (
     dim_driver_history,
     fact_from_silver,
 )
-from ridestar.plans.silver import silver_rides_enrich
+from ridestar.plans.silver import saved_silver
 
 
 def point_in_time(fact: DataFrame, drivers: DataFrame, passengers: DataFrame,
@@ -45,7 +45,7 @@ def point_in_time(fact: DataFrame, drivers: DataFrame, passengers: DataFrame,
 
 
 def rides_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_rides_enrich(spark, source_dir)
+    silver = saved_silver(spark, source_dir)
     return point_in_time(fact_from_silver(silver), dim_driver_from_silver(silver),
                          dim_passenger_from_silver(silver), dim_vehicle_from_silver(silver))
 
