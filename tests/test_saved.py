@@ -9,7 +9,8 @@ from ridestar.plans import dashboard, dimensions
 
 @pytest.mark.parametrize("job", [
     dimensions.rides_point_in_time,
-    dashboard.rides_detail])
+    dashboard.rides_detail,
+    dashboard.rides_detail_sliced])
 def test_the_topic_is_decoded_once(spark, data_dir, job):
     # Nothing of the topic is left to decode for what the job returns.
     read = job(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
