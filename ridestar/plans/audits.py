@@ -22,7 +22,7 @@ from ridestar.plans.gold import (
     dim_vehicle_from_silver,
     fact_from_silver,
 )
-from ridestar.plans.silver import silver_rides_enrich
+from ridestar.plans.silver import saved_silver, silver_rides_enrich
 from ridestar.schema import DRIVER_DIM, LOOKUPS, PASSENGER_DIM, SILVER_LABELS, VEHICLE_DIM
 from ridestar.sources.lookups import lookup_labels, read_lookup
 from ridestar.sources.stream import decode_events, read_event_log, topic_path
@@ -238,7 +238,7 @@ def version_stats(dim: DataFrame, name: str, key: str, tracked: list[str]) -> Da
 
 
 def dimension_version_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_rides_enrich(spark, source_dir)
+    silver = saved_silver(spark, source_dir)
     parts = [
         version_stats(dim_driver_from_silver(silver), "driver", DRIVER_DIM[0], DRIVER_DIM[1]),
         version_stats(dim_passenger_from_silver(silver), "passenger", PASSENGER_DIM[0], PASSENGER_DIM[1]),
