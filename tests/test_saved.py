@@ -4,14 +4,15 @@ import os
 
 import pytest
 
-from ridestar.plans import audits, dashboard, dimensions
+from ridestar.plans import analytics, audits, dashboard, dimensions
 
 
 @pytest.mark.parametrize("job", [
     dimensions.rides_point_in_time,
     dashboard.rides_detail,
     dashboard.rides_detail_sliced,
-    audits.dimension_version_stats])
+    audits.dimension_version_stats,
+    analytics.fare_anomaly_detection])
 def test_the_topic_is_decoded_once(spark, data_dir, job):
     # Nothing of the topic is left to decode for what the job returns.
     read = job(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
