@@ -13,7 +13,8 @@ from ridestar.plans import analytics, audits, dashboard, dimensions
     dashboard.rides_detail_sliced,
     audits.dimension_version_stats,
     analytics.fare_anomaly_detection,
-    analytics.cancellation_risk_model])
+    analytics.cancellation_risk_model,
+    analytics.wait_time_model])
 def test_the_topic_is_decoded_once(spark, data_dir, job):
     # Nothing of the topic is left to decode for what the job returns.
     read = job(spark, os.path.join(data_dir, "sf0.001")).inputFiles()
