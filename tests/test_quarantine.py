@@ -91,3 +91,14 @@ def test_loose_payloads_are_not_accepted(spark):
     rides = {r["offset"]: r for r in decode_events(messages).collect()}
     assert [i for i, r in rides.items() if r["booking_timestamp"]] == [0, 1, 2, 10, 11, 12]
     assert [i for i, r in rides.items() if r["ride_id"]] == [0, 1, 2, 3, 4, 10, 11, 12, 13, 19]
+
+
+def test_strings_that_look_like_other_values_are_kept(spark):
+    # Payloads made up for the test; only the last one has other values than strings.
+    payloads = [b'{"ride_id": "7", "driver_name": "true", "pickup_address": "[1]"}', b'{"ride_id": "a\\n7", "driver_name": "-1.5e3"}',
+                b'{"ride_id": "7", "driver_name": true, "pickup_address": [1]}']
+    rows = [(None, value, "t", 0, i, datetime(2025, 4, 1)) for i, value in enumerate(payloads)]
+    messages = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+    found = decode_events(messages).orderBy("offset").select("ride_id", "driver_name", "pickup_address").collect()
+    assert [tuple(r) for r in found] == [("7", "true", "[1]"), ("a\n7", "-1.5e3", None), ("7", None, None)]
+    assert [r["problem"] for r in payload_problems(messages).orderBy("offset").collect()] == [None, None, "bad_fields"]
